@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cinerank.operators import catalog as cat
 from cinerank.operators.clean import clean_movies, clean_ratings, clean_tags
 from cinerank.plans import inputs
+from cinerank.session import work_path
 from cinerank.sources.tables import (
     MOVIES,
     RATINGS,
@@ -18,24 +19,31 @@ from cinerank.sources.tables import (
 )
 
 
-def prepare_ratings(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
+def prepare_ratings(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Clean raw ratings, overwrite ``out_path`` and return the written table."""
+    out_path = out_path or work_path(spark, "ratings")
     write_table(clean_ratings(read_parquet(spark, table_path(tables_dir, "ratings"), RATINGS)), out_path)
     return read_parquet(spark, out_path, RATINGS)
 
 
-def prepare_movies(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
+def prepare_movies(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Clean the raw catalog, overwrite ``out_path`` and return the written table."""
+    out_path = out_path or work_path(spark, "movies")
     write_table(clean_movies(read_parquet(spark, table_path(tables_dir, "movies"), MOVIES)), out_path)
     return read_parquet(spark, out_path, MOVIES)
 
 
-def prepare_tags(spark: SparkSession, tags_path: str, out_path: str) -> DataFrame:
+def clean_tags_file(spark: SparkSession, tags_path: str, out_path: str) -> DataFrame:
     """Clean optional tags: a missing input gives an empty table, a broken one fails."""
     write_table(clean_tags(read_optional(spark, tags_path, TAGS)), out_path)
     return read_parquet(spark, out_path, TAGS)
 
 
+def prepare_tags(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Clean the ``movie_tags`` table of a folder of tables (absent is allowed)."""
+    return clean_tags_file(spark, table_path(tables_dir, "movie_tags"), out_path or work_path(spark, "tags"))
+
+
 def movie_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inputs.catalog(spark, tables_dir)
 
@@ -78,3 +86,14 @@ def explanation_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def popularity_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.popularity_rank(inputs.catalog(spark, tables_dir))
+
+
+def convert_legacy_dumps(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Split the legacy export, write the three headed CSV datasets and return the kept lines."""
+    from cinerank.sources.legacy import split_legacy_lines, write_legacy_csv
+    from cinerank.sources.tables import read_table
+
+    out_dir = out_dir or work_path(spark, "legacy-csv")
+    fields = split_legacy_lines(read_table(spark, tables_dir, "legacy_lines"))
+    write_legacy_csv(fields, out_dir)
+    return fields
