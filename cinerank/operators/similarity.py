@@ -224,30 +224,54 @@ def _top_k_pairs(k: int, exclude_self: bool, decimals: int | None):
     return run
 
 
+def vector_blocks(df: DataFrame, id_col: str, vec: str, rows_per_block: int = 8192,
+                  n_rows: int | None = None) -> DataFrame:
+    """Cut (id, vector) rows into blocks of at most about ``rows_per_block`` rows.
+
+    One row per block: ``block, ids, vecs``. Blocks are formed by hashing ids,
+    so their sizes stay balanced whatever the id distribution.
+    """
+    n = df.count() if n_rows is None else n_rows
+    return _block(df, id_col, vec, rows_per_block, n, "i")
+
+
+def top_k_against_blocks(queries: DataFrame, item_blocks: DataFrame, k: int, id_col: str, vec: str,
+                         query_id: str = "query_id", item_id: str = "item_id",
+                         exclude_self: bool = False, decimals: int | None = None,
+                         query_blocks: int = 8) -> DataFrame:
+    """Exact top-``k`` items per query by dot product against pre-blocked items.
+
+    Queries are hashed into ``query_blocks`` blocks; each (query block, item
+    block) pair is one row, scored by one NumPy matrix product inside
+    ``mapInPandas`` that keeps only the k best per query. The per-pair lists are
+    merged by a per-query top-k window, ties going to the smaller item id.
+    """
+    qb = _block(queries, id_col, vec, 1, query_blocks, "q")
+    n_item_blocks = max(1, item_blocks.count())
+    # Spread block pairs over tasks by count, not bytes: each pair is a dense product.
+    pairs = (qb.crossJoin(item_blocks).select("q_ids", "q_vecs", "i_ids", "i_vecs")
+             .repartition(query_blocks * n_item_blocks))
+    scored = pairs.mapInPandas(_top_k_pairs(k, exclude_self, decimals),
+                               "query_id long, item_id long, score double")
+    best = top_k_per_group(scored, ["query_id"], [F.col("score").desc(), F.col("item_id").asc()], k)
+    return best.select(F.col("query_id").alias(query_id), F.col("item_id").alias(item_id), "score",
+                       F.col("rank").cast("int"))
+
+
 def blocked_top_k(queries: DataFrame, items: DataFrame, k: int, id_col: str, vec: str,
                   query_id: str = "query_id", item_id: str = "item_id",
                   exclude_self: bool = False, decimals: int | None = None,
                   query_rows_per_block: int = 512, item_rows_per_block: int = 8192) -> DataFrame:
     """Exact top-``k`` items per query by dot product, ties to the smaller item id.
 
-    Queries and items are cut into blocks of bounded size; each (query block,
-    item block) pair is one row, scored by one NumPy matrix product inside
-    ``mapInPandas``, which keeps only its k best per query. The per-pair lists are
-    then merged by a per-query top-k window. Work is spread over all block pairs,
-    and no block holds more than its bounded number of rows.
+    Both sides are cut into blocks of bounded size, so no task holds more than
+    one query block and one item block, and the work spreads over all pairs.
     """
     n_q = queries.count()
-    n_i = items.count()
-    qb = _block(queries, id_col, vec, query_rows_per_block, n_q, "q")
-    ib = _block(items, id_col, vec, item_rows_per_block, n_i, "i")
-    pairs = qb.crossJoin(ib).select("q_ids", "q_vecs", "i_ids", "i_vecs")
-    n_pairs = max(1, -(-n_q // query_rows_per_block)) * max(1, -(-n_i // item_rows_per_block))
-    pairs = pairs.repartition(min(n_pairs, 4 * int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-    scored = pairs.mapInPandas(_top_k_pairs(k, exclude_self, decimals),
-                               "query_id long, item_id long, score double")
-    best = top_k_per_group(scored, ["query_id"], [F.col("score").desc(), F.col("item_id").asc()], k)
-    return best.select(F.col("query_id").alias(query_id), F.col("item_id").alias(item_id), "score",
-                       F.col("rank").cast("int"))
+    blocks = vector_blocks(items, id_col, vec, item_rows_per_block)
+    q_blocks = max(1, -(-n_q // query_rows_per_block))
+    return top_k_against_blocks(queries, blocks, k, id_col, vec, query_id, item_id, exclude_self, decimals,
+                                q_blocks)
 
 
 def semantic_neighbors(latent: DataFrame, n: int = NEIGHBORS) -> DataFrame:

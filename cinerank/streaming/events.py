@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from cinerank.operators.factors import FactorModel
 from cinerank.sources.tables import RATING_EVENTS
 
+# Users of one micro-batch are scored in this many blocks (one task each).
+STREAM_QUERY_BLOCKS = 8
+
 PAYLOAD_SCHEMA = "user_id long, movie_id long, rating double, timestamp long"
 
 
@@ -121,7 +124,7 @@ def stream_score_active_users(spark: SparkSession, folder: str, model_path: str,
     fm = FactorModel.load(spark, model_path)
 
     def score(batch: DataFrame) -> DataFrame:
-        return _nested(fm.recommend(batch.select("user_id"), k), ["user_id"])
+        return _nested(fm.recommend(batch.select("user_id"), k, query_blocks=STREAM_QUERY_BLOCKS), ["user_id"])
 
     run_to_end(active_users(parse_events(read_event_files(spark, folder))), batch_writer(out_path, score), checkpoint)
     return read_batches(spark, out_path, RECS_SCHEMA)
@@ -134,7 +137,7 @@ def stream_score_per_batch(spark: SparkSession, folder: str, model_path: str, ou
 
     def score(batch: DataFrame) -> DataFrame:
         users = per_batch_users(batch)
-        recs = _nested(fm.recommend(users.select("user_id"), k), ["user_id"])
+        recs = _nested(fm.recommend(users.select("user_id"), k, query_blocks=STREAM_QUERY_BLOCKS), ["user_id"])
         return users.join(recs, "user_id").select("file_name", "user_id", "recommendations")
 
     run_to_end(parse_events(read_event_files(spark, folder)), batch_writer(out_path, score), checkpoint)
