@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.functions.stopwords import ENGLISH_STOP_WORDS
-from cinerank.operators.ranking import global_position, top_k_per_group
+from cinerank.operators.ranking import top_k_per_group
 
 NEIGHBORS = 299
 NEIGHBOR_DECIMALS = 6
@@ -96,81 +96,80 @@ def latent_dimension(vocabulary: int) -> int:
     return 128 if vocabulary > 128 else max(16, vocabulary - 1)
 
 
-# Largest vocabulary whose Gramian (V x V doubles) is decomposed on the driver;
-# above it the distributed ARPACK solver of RowMatrix.computeSVD is used.
-MAX_LOCAL_GRAMIAN = 8000
+def gramian_entries(weights: DataFrame) -> DataFrame:
+    """Upper-triangle entries of X^T X as (term_a, term_b, g), summed across the cluster.
+
+    Rows of X are movies, so the self-join is on movie_id and each movie
+    contributes only its own term pairs; a frequent term never makes a hot key.
+    """
+    a = weights.select("movie_id", F.col("term").alias("term_a"), F.col("weight").alias("wa"))
+    b = weights.select("movie_id", F.col("term").alias("term_b"), F.col("weight").alias("wb"))
+    return (a.join(b, "movie_id").where(F.col("term_a") <= F.col("term_b"))
+            .groupBy("term_a", "term_b").agg(F.sum(F.col("wa") * F.col("wb")).alias("g")))
 
 
-def right_singular_vectors(rows: DataFrame, v_size: int, k: int) -> np.ndarray:
-    """Top-``k`` right singular vectors (V x k) of the sparse row matrix in ``rows``.
+def right_singular_vectors(weights: DataFrame, k: int) -> tuple[list[str], np.ndarray]:
+    """Vocabulary (sorted) and the top-``k`` right singular vectors of X (V x k).
 
-    ``rows`` holds one list of (col, weight) entries per matrix row. For a
-    vocabulary up to MAX_LOCAL_GRAMIAN the Gramian X^T X is summed across the
-    cluster and its symmetric eigendecomposition (exact, deterministic) runs on
-    the driver; larger vocabularies use MLlib's distributed ARPACK solver.
+    The Gramian is vocabulary x vocabulary, bounded by the fixed-size catalog's
+    terms; its symmetric eigendecomposition is exact and deterministic.
     Components with singular value below 1e-9 of the largest are dropped, so k
     never exceeds the rank of X.
     """
-    from pyspark.mllib.linalg import Vectors as MLVectors
-    from pyspark.mllib.linalg.distributed import RowMatrix
-
-    vecs = rows.rdd.map(lambda r: MLVectors.sparse(
-        v_size, sorted((int(e["col"]), float(e["weight"])) for e in r["p"])))
-    matrix = RowMatrix(vecs)
-    if v_size <= MAX_LOCAL_GRAMIAN:
-        gram = matrix.computeGramianMatrix().toArray()
-        evals, evecs = np.linalg.eigh(gram)
-        order = np.argsort(-evals, kind="stable")
-        s = np.sqrt(np.clip(evals[order], 0.0, None))
-        basis = evecs[:, order]
-    else:
-        svd = matrix.computeSVD(k, computeU=False)
-        s = np.asarray(svd.s.toArray())
-        basis = svd.V.toArray()
-    if s.size == 0 or s[0] <= 0:
-        return basis[:, :0]
+    entries = gramian_entries(weights).collect()
+    vocab = sorted({e["term_a"] for e in entries} | {e["term_b"] for e in entries})
+    if not vocab:
+        return vocab, np.zeros((0, 0))
+    index = {t: i for i, t in enumerate(vocab)}
+    gram = np.zeros((len(vocab), len(vocab)))
+    for e in entries:
+        i, j = index[e["term_a"]], index[e["term_b"]]
+        gram[i, j] = gram[j, i] = e["g"]
+    evals, evecs = np.linalg.eigh(gram)
+    order = np.argsort(-evals, kind="stable")
+    s = np.sqrt(np.clip(evals[order], 0.0, None))
+    if s[0] <= 0:
+        return vocab, evecs[:, :0]
     keep = min(k, int(np.sum(s > s[0] * 1e-9)))
-    return basis[:, :keep]
+    return vocab, evecs[:, order[:keep]]
+
+
+def _project(vocab: list[str], basis: np.ndarray):
+    index = {t: i for i, t in enumerate(vocab)}
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = []
+            for terms, ws in zip(pdf["terms"], pdf["ws"]):
+                rows = [index[t] for t in terms]
+                x = np.asarray(ws, dtype=np.float64) @ basis[rows, :]
+                norm = float(np.sqrt(x @ x))
+                out.append((x / norm if norm > 0 else x).tolist())
+            yield pd.DataFrame({"movie_id": pdf["movie_id"], "latent": out})
+    return run
 
 
 def lsa_vectors(weights: DataFrame, movies: DataFrame, k: int | None = None) -> DataFrame:
     """Unit-length LSA vectors per clean movie (zeros for movies without terms).
 
-    The SVD runs on MLlib's distributed ``RowMatrix`` (no centering); only the
-    vocabulary x k right singular vectors reach the driver. Rows are projected
-    with a join of the term weights against those vectors.
+    X^T X is summed with a Spark join and aggregate; only its vocabulary x
+    vocabulary entries reach the driver, which keeps the top right singular
+    vectors (no centering). Each movie's row is then projected in
+    ``mapInPandas`` with the basis shipped to the tasks, and scaled to unit length.
     """
-    spark = weights.sparkSession
-    vocab = weights.select("term").distinct()
-    term_ids = global_position(vocab, [F.col("term").asc()], "col").withColumn("col", F.col("col").cast("int"))
-    v_size = term_ids.count()
+    v_size = weights.select("term").distinct().count()
     want = k or latent_dimension(v_size)
-    indexed = weights.join(term_ids, "term")
-    rows = (indexed.groupBy("movie_id").agg(F.collect_list(F.struct("col", "weight")).alias("p"))
-            .select("p"))
-    if v_size == 0:
-        dims = 0
-        comps = spark.createDataFrame([], "col int, j int, v double")
+    vocab, basis = right_singular_vectors(weights, min(want, max(v_size, 1)))
+    dims = basis.shape[1] if basis.size else 0
+    rows = weights.groupBy("movie_id").agg(F.collect_list("term").alias("terms"),
+                                           F.collect_list("weight").alias("ws"))
+    if dims:
+        projected = rows.mapInPandas(_project(vocab, basis), "movie_id long, latent array<double>")
     else:
-        basis = right_singular_vectors(rows, v_size, min(want, v_size))
-        dims = basis.shape[1]
-        comps_pdf = pd.DataFrame([(i, j, float(basis[i, j])) for i in range(basis.shape[0])
-                                  for j in range(dims) if basis[i, j] != 0.0], columns=["col", "j", "v"])
-        comps = spark.createDataFrame(comps_pdf if len(comps_pdf) else [], "col int, j int, v double")
-    proj = (indexed.join(comps, "col")
-            .groupBy("movie_id", "j").agg(F.sum(F.col("weight") * F.col("v")).alias("x")))
-    dense = (proj.groupBy("movie_id").agg(F.map_from_entries(F.collect_list(F.struct("j", "x"))).alias("m"))
-             .select("movie_id", F.transform(F.sequence(F.lit(0), F.lit(max(dims - 1, 0))),
-                                             lambda j: F.coalesce(F.element_at("m", j), F.lit(0.0))).alias("x")))
-    norm = F.sqrt(F.aggregate("x", F.lit(0.0), lambda acc, v: acc + v * v))
-    unit = dense.select("movie_id", F.when(norm > 0, F.transform("x", lambda v: v / norm))
-                        .otherwise(F.col("x")).alias("latent"))
+        projected = rows.select("movie_id", F.array().cast("array<double>").alias("latent"))
     zeros = F.array_repeat(F.lit(0.0), dims) if dims else F.array().cast("array<double>")
-    out = movies.select("movie_id").join(unit, "movie_id", "left").select(
+    return movies.select("movie_id").join(projected, "movie_id", "left").select(
         "movie_id", F.coalesce(F.col("latent"), zeros).alias("latent"))
-    if dims == 0:
-        out = out.select("movie_id", F.array().cast("array<double>").alias("latent"))
-    return out
 
 
 # ---- blocked dense top-k --------------------------------------------------------

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,9 @@ HYBRID_K = 20
 
 
 def _split(spark: SparkSession, tables_dir: str):
-    r = inputs.ratings(spark, tables_dir)
+    # Cleaned ratings feed the cutoff, both id indexes, the fit and the test scoring:
+    # keep them rather than re-reading and re-deduplicating the raw table each pass.
+    r = inputs.ratings(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     cutoff = splits.time_cutoff_approx(r)
     train, test = splits.split_by_time(r, cutoff)
     return r, train, test

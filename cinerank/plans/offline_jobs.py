@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,14 +30,18 @@ class Comparison:
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
-        self.ratings = inputs.ratings(spark, tables_dir)
+        # Reused by every list and metric of the comparison.
+        self.ratings = inputs.ratings(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
         self.movies = inputs.movies(spark, tables_dir)
         self.catalog = inputs.catalog(spark, tables_dir)
         self._cache: dict[str, DataFrame] = {}
 
-    def _get(self, key, build):
+    def _get(self, key, build, keep: bool = False):
+        """Build a shared table once; ``keep`` checkpoints it to the shared folder, so
+        later uses read it back instead of recomputing its lineage."""
         if key not in self._cache:
-            self._cache[key] = build()
+            df = build()
+            self._cache[key] = df.checkpoint(eager=True) if keep else df
         return self._cache[key]
 
     @property
@@ -45,7 +50,7 @@ class Comparison:
 
     @property
     def split(self) -> DataFrame:
-        return self._get("split", lambda: splits.leave_last_out(self.ratings, self.eligible))
+        return self._get("split", lambda: splits.leave_last_out(self.ratings, self.eligible), keep=True)
 
     @property
     def history(self) -> DataFrame:
@@ -70,12 +75,12 @@ class Comparison:
     @property
     def lexical_neighbors(self) -> DataFrame:
         return self._get("lexical_neighbors",
-                         lambda: similarity.lexical_neighbors(self.lexical_weights, self.movies))
+                         lambda: similarity.lexical_neighbors(self.lexical_weights, self.movies), keep=True)
 
     @property
     def semantic_neighbors(self) -> DataFrame:
         return self._get("semantic_neighbors", lambda: similarity.semantic_neighbors(
-            similarity.lsa_vectors(self.lexical_weights, self.movies)))
+            similarity.lsa_vectors(self.lexical_weights, self.movies)), keep=True)
 
     def recommendations(self, model: str) -> DataFrame:
         def build():
@@ -93,7 +98,7 @@ class Comparison:
                 return offline.fuse_ranks(users, self.recommendations("semantic"),
                                           self.recommendations("popularity"), self.popularity, LIST_LENGTH)
             raise ValueError(f"unknown model {model!r}")
-        return self._get(f"recs:{model}", build)
+        return self._get(f"recs:{model}", build, keep=True)
 
     def curves(self, model: str) -> DataFrame:
         return offline.metric_curves(model, self.recommendations(model), self.eligible, self.holdout)

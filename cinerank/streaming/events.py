@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,10 +59,16 @@ def batch_writer(out_path: str, transform: Callable[[DataFrame], DataFrame] | No
                  skip_empty: bool = True):
     """A foreachBatch function writing each batch to ``out_path/batch_id=N`` (overwrite)."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        if skip_empty and batch.isEmpty():
-            return
-        out = transform(batch) if transform is not None else batch
-        out.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+        # The batch is used twice (emptiness check, write); keep it instead of
+        # running the micro-batch plan, state update included, a second time.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if skip_empty and batch.isEmpty():
+                return
+            out = transform(batch) if transform is not None else batch
+            out.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
     return write
 
 
@@ -83,9 +90,10 @@ def read_batches(spark: SparkSession, out_path: str, schema: str) -> DataFrame:
         raise
 
 
-def stream_parsed(spark: SparkSession, folder: str, out_path: str, checkpoint: str) -> DataFrame:
+def stream_parsed(spark: SparkSession, folder: str, out_path: str, checkpoint: str,
+                  files_per_batch: int = 1) -> DataFrame:
     """Parse every landed file; returns the parsed rows written so far."""
-    run_to_end(parse_events(read_event_files(spark, folder)), batch_writer(out_path), checkpoint)
+    run_to_end(parse_events(read_event_files(spark, folder, files_per_batch)), batch_writer(out_path), checkpoint)
     return read_batches(spark, out_path, "line_id long, file_name string, user_id long, movie_id long, "
                                          "rating double, ts long")
 
@@ -99,9 +107,15 @@ def per_batch_users(batch: DataFrame) -> DataFrame:
     return batch.select("file_name", "user_id").distinct()
 
 
-def stream_active_users_per_batch(spark: SparkSession, folder: str, out_path: str, checkpoint: str) -> DataFrame:
-    """Distinct (file, user) per micro-batch, holding no state across batches."""
-    run_to_end(parse_events(read_event_files(spark, folder)), batch_writer(out_path, per_batch_users), checkpoint)
+def stream_active_users_per_batch(spark: SparkSession, folder: str, out_path: str, checkpoint: str,
+                                  files_per_batch: int = 1) -> DataFrame:
+    """Distinct (file, user) per file, holding no state across batches.
+
+    Rows are keyed by file, so a micro-batch may take several files without
+    changing the result.
+    """
+    run_to_end(parse_events(read_event_files(spark, folder, files_per_batch)),
+               batch_writer(out_path, per_batch_users), checkpoint)
     return read_batches(spark, out_path, "file_name string, user_id long")
 
 
@@ -116,22 +130,24 @@ RECS_SCHEMA = "user_id long, recommendations array<struct<movie_id: bigint, scor
 
 
 def stream_score_active_users(spark: SparkSession, folder: str, model_path: str, out_path: str,
-                              checkpoint: str, k: int = 20) -> DataFrame:
+                              checkpoint: str, k: int = 20, files_per_batch: int = 1) -> DataFrame:
     """Score each newly active user with the factor model once; unknown users give no row.
 
-    The model is loaded once per run; event ratings are ignored.
+    The model is loaded once per run; event ratings are ignored. Which users
+    are new does not depend on how files are grouped into micro-batches.
     """
     fm = FactorModel.load(spark, model_path)
 
     def score(batch: DataFrame) -> DataFrame:
         return _nested(fm.recommend(batch.select("user_id"), k, query_blocks=STREAM_QUERY_BLOCKS), ["user_id"])
 
-    run_to_end(active_users(parse_events(read_event_files(spark, folder))), batch_writer(out_path, score), checkpoint)
+    run_to_end(active_users(parse_events(read_event_files(spark, folder, files_per_batch))),
+               batch_writer(out_path, score), checkpoint)
     return read_batches(spark, out_path, RECS_SCHEMA)
 
 
 def stream_score_per_batch(spark: SparkSession, folder: str, model_path: str, out_path: str,
-                           checkpoint: str, k: int = 20) -> DataFrame:
+                           checkpoint: str, k: int = 20, files_per_batch: int = 1) -> DataFrame:
     """Rescore every known user of each micro-batch, without cross-batch state."""
     fm = FactorModel.load(spark, model_path)
 
@@ -140,5 +156,6 @@ def stream_score_per_batch(spark: SparkSession, folder: str, model_path: str, ou
         recs = _nested(fm.recommend(users.select("user_id"), k, query_blocks=STREAM_QUERY_BLOCKS), ["user_id"])
         return users.join(recs, "user_id").select("file_name", "user_id", "recommendations")
 
-    run_to_end(parse_events(read_event_files(spark, folder)), batch_writer(out_path, score), checkpoint)
+    run_to_end(parse_events(read_event_files(spark, folder, files_per_batch)), batch_writer(out_path, score),
+               checkpoint)
     return read_batches(spark, out_path, "file_name string, " + RECS_SCHEMA)

@@ -7,6 +7,7 @@ over the whole log.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from cinerank.operators.feedback import STATE_COLUMNS, merge_feedback
@@ -36,10 +37,14 @@ def state_updater(spark: SparkSession, state_path: str):
     overwritten, so the write never reads the files it replaces.
     """
     def update(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        merged = merge_feedback(_load_state(spark, state_path), batch).checkpoint(eager=True)
-        merged.write.mode("overwrite").parquet(state_path)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if batch.isEmpty():
+                return
+            merged = merge_feedback(_load_state(spark, state_path), batch).checkpoint(eager=True)
+            merged.write.mode("overwrite").parquet(state_path)
+        finally:
+            batch.unpersist()
     return update
 
 
