@@ -358,3 +358,91 @@ ALL = {
     "ranking_metrics_per_user": RANKING_METRICS_PER_USER,
     "ranking_report": RANKING_REPORT,
 }
+
+_STOP_LIST = "[" + ", ".join(f"'{w}'" for w in sorted(__import__(
+    "cinerank.functions.stopwords", fromlist=["ENGLISH_STOP_WORDS"]).ENGLISH_STOP_WORDS)) + "]"
+
+LEXICAL_CTE = CLEAN_MOVIES + """,
+lex_docs AS (
+  SELECT movie_id,
+         lower(regexp_replace(title, '\\(\\d{4}\\)$', '') || ' ' || replace(coalesce(genres, 'Unknown'), '|', ' ')) AS doc
+  FROM clean_movies
+),
+lex_toks AS (
+  SELECT movie_id,
+         list_filter(regexp_extract_all(doc, '[\\p{L}\\p{N}_]{2,}'), lambda t: NOT list_contains(""" + _STOP_LIST + """, t)) AS toks
+  FROM lex_docs
+),
+lex_terms AS (
+  SELECT movie_id, unnest(toks || list_transform(range(1, len(toks)), lambda i: toks[i] || ' ' || toks[i + 1])) AS term
+  FROM lex_toks
+),
+lex_tf AS (SELECT movie_id, term, count(*) AS tf FROM lex_terms GROUP BY movie_id, term),
+lex_df AS (SELECT term, count(*) AS df FROM lex_tf GROUP BY term HAVING count(*) >= 2),
+lex_n AS (SELECT count(*) AS n FROM clean_movies),
+lex_raw AS (
+  SELECT t.movie_id, t.term, t.tf * (ln((1.0 + n) / (1.0 + d.df)) + 1.0) AS w
+  FROM lex_tf t JOIN lex_df d USING (term), lex_n
+),
+lex_weights AS (
+  SELECT movie_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY movie_id)) AS weight FROM lex_raw
+),
+lex_dots AS (
+  SELECT a.movie_id AS seed_id, b.movie_id, sum(a.weight * b.weight) AS score
+  FROM lex_weights a JOIN lex_weights b USING (term)
+  WHERE a.movie_id <> b.movie_id GROUP BY a.movie_id, b.movie_id
+),
+lex_neighbors AS (
+  SELECT * FROM (
+    SELECT s.movie_id AS seed_id, m.movie_id, round(coalesce(d.score, 0.0), 6) AS score,
+           CAST(row_number() OVER (PARTITION BY s.movie_id
+                                   ORDER BY round(coalesce(d.score, 0.0), 6) DESC, m.movie_id) AS INTEGER) AS rank
+    FROM clean_movies s CROSS JOIN clean_movies m
+    LEFT JOIN lex_dots d ON d.seed_id = s.movie_id AND d.movie_id = m.movie_id
+    WHERE s.movie_id <> m.movie_id)
+  WHERE rank <= 299
+)"""
+
+LEXICAL_TFIDF_WEIGHTS = "WITH " + LEXICAL_CTE + " SELECT movie_id, term, weight FROM lex_weights"
+
+LEXICAL_NEIGHBORS = "WITH " + LEXICAL_CTE + " SELECT seed_id, movie_id, score, rank FROM lex_neighbors"
+
+_LEXICAL_LISTS = "WITH " + CLEAN_RATINGS + "," + LEXICAL_CTE + ELIGIBLE_CTE + """,
+seeds AS (
+  SELECT user_id, seed_id FROM (
+    SELECT user_id, movie_id AS seed_id,
+           row_number() OVER (PARTITION BY user_id ORDER BY (rating >= 4.0) DESC, ts DESC, movie_id DESC) AS rn
+    FROM split WHERE role = 'history')
+  WHERE rn = 1 AND seed_id IN (SELECT movie_id FROM clean_movies)
+),
+lexical AS (
+  SELECT * FROM (
+    SELECT s.user_id, n.movie_id,
+           CAST(row_number() OVER (PARTITION BY s.user_id ORDER BY n.rank) AS INTEGER) AS rank
+    FROM seeds s JOIN lex_neighbors n ON n.seed_id = s.seed_id
+    WHERE NOT EXISTS (SELECT 1 FROM history h WHERE h.user_id = s.user_id AND h.movie_id = n.movie_id))
+  WHERE rank <= 20
+)"""
+
+LEXICAL_SEEDED_RECOMMENDATIONS = _LEXICAL_LISTS + " SELECT user_id, rank, movie_id FROM lexical"
+
+LEXICAL_METRIC_CURVES = _LEXICAL_LISTS + """,
+hits AS (
+  SELECT e.user_id, min(p.rank) AS r FROM eligible e
+  LEFT JOIN holdout h ON h.user_id = e.user_id
+  LEFT JOIN lexical p ON p.user_id = h.user_id AND p.movie_id = h.movie_id
+  GROUP BY e.user_id
+),
+ks AS (SELECT unnest([5, 10, 15, 20]) AS k)
+SELECT 'lexical' AS model, CAST(ks.k AS INTEGER) AS k,
+       avg(CASE WHEN r <= ks.k THEN 1.0 ELSE 0.0 END) AS hit_rate,
+       avg(CASE WHEN r <= ks.k THEN 1.0 / r ELSE 0.0 END) AS mrr,
+       avg(CASE WHEN r <= ks.k THEN 1.0 / log2(r + 1) ELSE 0.0 END) AS ndcg
+FROM ks LEFT JOIN hits ON true GROUP BY ks.k"""
+
+ALL.update({
+    "lexical_tfidf_weights": LEXICAL_TFIDF_WEIGHTS,
+    "lexical_neighbors": LEXICAL_NEIGHBORS,
+    "lexical_seeded_recommendations": LEXICAL_SEEDED_RECOMMENDATIONS,
+    "lexical_metric_curves": LEXICAL_METRIC_CURVES,
+})
