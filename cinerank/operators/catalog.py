@@ -20,6 +20,7 @@ from cinerank.functions.titles import (
     search_text,
 )
 from cinerank.operators.ranking import global_position, rounded, top_k_global
+from cinerank.session import materialize
 
 # Browsing defaults of the landing page: any genre, any year, and these minimums.
 DEFAULT_MIN_AVG = 3.5
@@ -60,12 +61,17 @@ def weighted_score(v: Column, r: Column, m: Column, c: Column) -> Column:
     return F.coalesce(F.try_divide(v * r + m * c, v + m), c)
 
 
-def build_catalog(movies: DataFrame, ratings: DataFrame, quantile: float = VOTE_QUANTILE) -> DataFrame:
+def build_catalog(movies: DataFrame, ratings: DataFrame, quantile: float = VOTE_QUANTILE,
+                  materialize: bool = True) -> DataFrame:
     """Scored catalog: one row per clean movie.
 
     Adds year, genre list, mean and count of clean ratings (0 when unrated),
     the Bayesian weighted score and lower-cased search text. Ratings of ids not
     in the catalog are ignored.
+
+    The per-movie statistics feed both the priors and every movie's score; with
+    ``materialize`` they are checkpointed (one catalog-sized table) so the
+    ratings are scanned once rather than once per use.
     """
     stats = item_stats(ratings)
     base = (
@@ -81,6 +87,8 @@ def build_catalog(movies: DataFrame, ratings: DataFrame, quantile: float = VOTE_
             search_text(F.col("title"), F.col("genres")).alias("search_text"),
         )
     )
+    if materialize:
+        base = materialize(base)
     # The priors are one row; a broadcast cross join attaches them to every movie.
     priors = catalog_priors(base, quantile).select(
         F.col("mean_of_means").alias("_c"), F.col("vote_prior").alias("_m")

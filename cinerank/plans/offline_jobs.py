@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cinerank.operators import offline, similarity, splits
 from cinerank.operators.catalog import popularity_rank as _popularity_rank
 from cinerank.plans import inputs
+from cinerank.session import materialize
 
 EVAL_K = 10
 LIST_LENGTH = 20
@@ -41,7 +42,7 @@ class Comparison:
         later uses read it back instead of recomputing its lineage."""
         if key not in self._cache:
             df = build()
-            self._cache[key] = df.checkpoint(eager=True) if keep else df
+            self._cache[key] = materialize(df) if keep else df
         return self._cache[key]
 
     @property

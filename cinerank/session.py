@@ -50,3 +50,13 @@ def tune_for_scale(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def materialize(df):
+    """Checkpoint ``df`` to the shared folder (eager) and return the checkpointed frame.
+
+    Used where a table is read several times or must not be recomputed
+    differently after an executor loss.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -11,6 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from cinerank.operators.feedback import STATE_COLUMNS, merge_feedback
+from cinerank.session import materialize
 from cinerank.sources.tables import FEEDBACK
 from cinerank.streaming.events import run_to_end
 
@@ -41,7 +42,7 @@ def state_updater(spark: SparkSession, state_path: str):
         try:
             if batch.isEmpty():
                 return
-            merged = merge_feedback(_load_state(spark, state_path), batch).checkpoint(eager=True)
+            merged = materialize(merge_feedback(_load_state(spark, state_path), batch))
             merged.write.mode("overwrite").parquet(state_path)
         finally:
             batch.unpersist()
