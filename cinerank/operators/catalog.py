@@ -62,7 +62,7 @@ def weighted_score(v: Column, r: Column, m: Column, c: Column) -> Column:
 
 
 def build_catalog(movies: DataFrame, ratings: DataFrame, quantile: float = VOTE_QUANTILE,
-                  materialize: bool = True) -> DataFrame:
+                  cut_lineage: bool = True) -> DataFrame:
     """Scored catalog: one row per clean movie.
 
     Adds year, genre list, mean and count of clean ratings (0 when unrated),
@@ -70,7 +70,7 @@ def build_catalog(movies: DataFrame, ratings: DataFrame, quantile: float = VOTE_
     in the catalog are ignored.
 
     The per-movie statistics feed both the priors and every movie's score; with
-    ``materialize`` they are checkpointed (one catalog-sized table) so the
+    ``cut_lineage`` they are checkpointed (one catalog-sized table) so the
     ratings are scanned once rather than once per use.
     """
     stats = item_stats(ratings)
@@ -87,7 +87,7 @@ def build_catalog(movies: DataFrame, ratings: DataFrame, quantile: float = VOTE_
             search_text(F.col("title"), F.col("genres")).alias("search_text"),
         )
     )
-    if materialize:
+    if cut_lineage:
         base = materialize(base)
     # The priors are one row; a broadcast cross join attaches them to every movie.
     priors = catalog_priors(base, quantile).select(
