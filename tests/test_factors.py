@@ -98,3 +98,14 @@ def test_hybrid_rerank_blends_and_cuts(spark):
     # als_norm: 1, 0.5, 0; cb_norm: 0, 0, 1 -> hybrid 0.75, 0.375, 0.25
     assert [(r["movie_id"], round(r["hybrid_score"], 6)) for r in out] == [(10, 0.75), (11, 0.375)]
     assert out[0]["title"] == "A" and out[1]["genres"] is None
+
+
+def test_trained_model_beats_train_mean_on_test_tables(spark, sf01):
+    from cinerank.plans.model_jobs import fit_and_save
+
+    fm, train, test, _ = fit_and_save(spark, sf01)
+    mean = train.agg(F.avg("rating")).first()[0]
+    row = fm.predict(test).agg(
+        F.sqrt(F.avg((F.col("prediction") - F.col("rating")) ** 2)).alias("als"),
+        F.sqrt(F.avg((F.lit(mean) - F.col("rating")) ** 2)).alias("mean")).first()
+    assert row["als"] < row["mean"]
