@@ -9,52 +9,57 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of distinct values brought to the driver to finish an exact quantile.
+# Largest number of rows whose distinct values are counted on the driver to finish an exact quantile.
 EXACT_QUANTILE_FINISH = 200_000
 
 
-def exact_quantile_disc(df: DataFrame, col: str, p: float, relative_error: float = 0.001,
+def exact_quantile_disc(df: DataFrame, col: str, p: float, buckets: int = 1024,
                         finish_at: int = EXACT_QUANTILE_FINISH):
-    """Smallest value ``c`` such that at least ``p`` of the rows have ``col <= c``.
-
-    Exact and distributed: approximate quantiles narrow a band of values that
-    must contain the answer, exact counts verify the band, and once the band holds
-    few distinct values their counts finish the search on the driver. Each round
-    shrinks the band by about ``1 / (4 * relative_error)``. Returns ``(value, n)``.
+    """Smallest value ``c`` of an integer column such that at least ``p`` of the rows
+    have ``col <= c``. Returns ``(value, n)``.
+
+    Exact and distributed, like a radix select: each round counts the rows of the
+    current value band in ``buckets`` equal-width buckets (one small row per
+    bucket reaches the driver), keeps the bucket holding the wanted position,
+    and stops once the band holds at most ``finish_at`` rows or one value. A
+    value holding many rows only ends the search sooner.
     """
-    n = df.count()
-    if n == 0:
-        return None, 0
-    target = max(1, math.ceil(p * n - 1e-9))  # 1-based position of the answer
-    values = df.select(F.col(col).alias("v"))
-    below = 0  # rows strictly below the band
-    band = values
-    band_n = n
-    while True:
-        distinct = band.agg(F.approx_count_distinct("v").alias("d")).first()["d"]
-        if band_n <= finish_at or distinct <= finish_at // 2:
-            counts = band.groupBy("v").agg(F.count(F.lit(1)).alias("c")).orderBy("v").collect()
-            running = below
-            for row in counts:
-                running += row["c"]
-                if running >= target:
-                    return row["v"], n
-            raise AssertionError("quantile search ran past the band")
-        q = (target - below) / band_n
-        lo_q, hi_q = max(0.0, q - 2 * relative_error), min(1.0, q + 2 * relative_error)
-        lo, hi = band.approxQuantile("v", [lo_q, hi_q], relative_error)
-        counts = band.agg(F.count_if(F.col("v") < lo).alias("lt"),
-                          F.count_if(F.col("v") <= hi).alias("le")).first()
-        if below + counts["lt"] < target <= below + counts["le"] and counts["le"] - counts["lt"] < band_n:
-            below += counts["lt"]
-            band = band.where((F.col("v") >= lo) & (F.col("v") <= hi))
-            band_n = counts["le"] - counts["lt"]
-        else:
-            # The sketch missed; finish over the band by exact counts of distinct values.
-            finish_at = max(finish_at, distinct * 2 + 1)
+    # Each round is a pass over the column: keep just that column rather than
+    # recomputing the input's lineage (deduplication included) every pass.
+    values = df.select(F.col(col).cast("long").alias("v")).where(F.col("v").isNotNull()) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stats = values.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+        n = stats["n"]
+        if n == 0:
+            return None, 0
+        target = max(1, math.ceil(p * n - 1e-9))  # 1-based position of the answer
+        lo, hi, below, band_n = stats["lo"], stats["hi"], 0, n
+        while band_n > finish_at and lo < hi:
+            width = (hi - lo) // buckets + 1
+            band = values.where((F.col("v") >= lo) & (F.col("v") <= hi))
+            counts = sorted((r["b"], r["c"]) for r in band.groupBy(
+                F.floor((F.col("v") - F.lit(lo)) / F.lit(width)).alias("b")).agg(
+                F.count(F.lit(1)).alias("c")).collect())
+            for b, c in counts:
+                if below + c >= target:
+                    lo, hi = lo + b * width, min(hi, lo + (b + 1) * width - 1)
+                    band_n = c
+                    break
+                below += c
+        band = values.where((F.col("v") >= lo) & (F.col("v") <= hi))
+        running = below
+        for row in band.groupBy("v").agg(F.count(F.lit(1)).alias("c")).orderBy("v").collect():
+            running += row["c"]
+            if running >= target:
+                return row["v"], n
+        raise AssertionError("quantile search ran past the band")
+    finally:
+        values.unpersist()
 
 
 def time_cutoff_exact(ratings: DataFrame, test_ratio: float = 0.2) -> int | None:

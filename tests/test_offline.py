@@ -33,10 +33,19 @@ def test_exact_cutoff_on_larger_input_uses_the_band(spark):
     df = spark.range(0, 50_000).select((F.col("id") % 9973).alias("ts"))
     values = sorted(v % 9973 for v in range(50_000))
     want = values[math.ceil(0.8 * len(values)) - 1]
-    got, n = splits.exact_quantile_disc(df, "ts", 0.8, finish_at=1000)
+    got, n = splits.exact_quantile_disc(df, "ts", 0.8, buckets=16, finish_at=100)
     assert (got, n) == (want, 50_000)
 
 
+def test_exact_cutoff_with_a_hot_value(spark):
+    # a third of the rows share one value
+    df = spark.range(0, 30_000).select(F.when(F.col("id") % 3 == 0, F.lit(5000)).otherwise(F.col("id")).alias("ts"))
+    values = sorted(5000 if v % 3 == 0 else v for v in range(30_000))
+    for p in (0.2, 0.5, 0.8):
+        want = values[math.ceil(p * len(values)) - 1]
+        assert splits.exact_quantile_disc(df, "ts", p, buckets=8, finish_at=50)[0] == want
+
+
 def test_holdouts_and_seeds(parts):
     _, _, _, split = parts
     hold = {r["user_id"]: r["movie_id"] for r in splits.holdout(split).collect()}
