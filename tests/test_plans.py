@@ -37,5 +37,8 @@ def test_holdouts_use_grouped_aggregates_not_user_windows(spark, sf01):
 
 
 def test_popular_lists_join_the_catalog_by_broadcast(spark, sf01):
-    text = plan(offline_jobs.popular_recommendations(spark, sf01))
+    from cinerank.operators.offline import popular_recommendations
+
+    c = offline_jobs.Comparison(spark, sf01)
+    text = plan(popular_recommendations(c.popularity, c.history, c.eligible, 20))
     assert "BroadcastHashJoin" in text and "CartesianProduct" not in text
