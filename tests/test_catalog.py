@@ -95,3 +95,27 @@ def test_top_list_breaks_ties_by_average_then_id(spark):
     r = fixtures.ratings(spark, [(1, 1, 4.0, 1), (1, 2, 4.0, 1), (1, 3, 4.0, 1)])
     top = catalog.top_weighted(catalog.build_catalog(mv, r), n=2, min_avg=0.0, min_votes=0)
     assert [(x["rank"], x["movie_id"]) for x in top.collect()] == [(1, 1), (2, 2)]
+
+
+def test_search_blank_invalid_and_regex_queries(spark, cat):
+    import datetime as dt
+
+    from cinerank.sources.tables import LOOKUPS
+
+    at = dt.datetime(2025, 1, 1)
+    # made-up stored searches
+    lookups = spark.createDataFrame([(1, 9, "search", "  RED ", at), (2, 9, "search", "(", at),
+                                     (3, 8, "search", None, at), (4, 8, "search", "garden|harbor ii", at),
+                                     (5, 8, "similar", "Red Harbor (1995)", at)], LOOKUPS)
+    state = feedback.feedback_state(fixtures.feedback(spark, [(1, 9, 1, "dislike")]))
+    genres = feedback.feedback_genres(state, cat)
+    unfiltered = catalog.filter_catalog(cat, min_avg=0.0, min_votes=0)
+    got = {}
+    for r in browse.search(lookups, unfiltered, state, genres, n=10).collect():
+        got.setdefault(r["lookup_id"], []).append((r["rank"], r["movie_id"]))
+    lists = {k: [m for _, m in sorted(v)] for k, v in got.items()}
+    # user 9 dislikes movie 1 (-0.8, and -0.15 for its genres) so movie 2 (-0.15) leads
+    assert lists[1] == [2, 1]
+    assert 2 not in lists and 5 not in lists
+    assert lists[3] == [2, 1, 3, 5, 4]
+    assert lists[4] == [2, 3, 5]
