@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.functions.stopwords import ENGLISH_STOP_WORDS
-from cinerank.operators.ranking import top_k_per_group
+from cinerank.operators.ranking import global_position, top_k_per_group
 
 NEIGHBORS = 299
 NEIGHBOR_DECIMALS = 6
@@ -134,6 +134,32 @@ def right_singular_vectors(weights: DataFrame, k: int) -> tuple[list[str], np.nd
     return vocab, evecs[:, order[:keep]]
 
 
+# Largest vocabulary whose Gramian (V x V doubles) is decomposed on the driver;
+# above it MLlib's distributed ARPACK solver finds the singular vectors.
+MAX_LOCAL_GRAMIAN = 8000
+
+
+def distributed_singular_vectors(weights: DataFrame, k: int) -> tuple[list[str], np.ndarray]:
+    """Top-``k`` right singular vectors via ``RowMatrix.computeSVD`` (ARPACK), for
+    vocabularies too large for a driver-side Gramian. Only V x k values return."""
+    from pyspark.mllib.linalg import Vectors as MLVectors
+    from pyspark.mllib.linalg.distributed import RowMatrix
+
+    terms = global_position(weights.select("term").distinct(), [F.col("term").asc()], "col")
+    vocab = [r["term"] for r in terms.orderBy("col").select("term").collect()]
+    size = len(vocab)
+    rows = (weights.join(terms, "term").groupBy("movie_id")
+            .agg(F.collect_list(F.struct("col", "weight")).alias("p")).select("p"))
+    vecs = rows.rdd.map(lambda r: MLVectors.sparse(
+        size, sorted((int(e["col"]), float(e["weight"])) for e in r["p"])))
+    svd = RowMatrix(vecs).computeSVD(min(k, size), computeU=False)
+    s = np.asarray(svd.s.toArray())
+    basis = svd.V.toArray()
+    if s.size == 0 or s[0] <= 0:
+        return vocab, basis[:, :0]
+    return vocab, basis[:, :int(np.sum(s > s[0] * 1e-9))]
+
+
 def _project(vocab: list[str], basis: np.ndarray):
     index = {t: i for i, t in enumerate(vocab)}
 
@@ -159,7 +185,10 @@ def lsa_vectors(weights: DataFrame, movies: DataFrame, k: int | None = None) ->
     """
     v_size = weights.select("term").distinct().count()
     want = k or latent_dimension(v_size)
-    vocab, basis = right_singular_vectors(weights, min(want, max(v_size, 1)))
+    if v_size > MAX_LOCAL_GRAMIAN:
+        vocab, basis = distributed_singular_vectors(weights, min(want, v_size))
+    else:
+        vocab, basis = right_singular_vectors(weights, min(want, max(v_size, 1)))
     dims = basis.shape[1] if basis.size else 0
     rows = weights.groupBy("movie_id").agg(F.collect_list("term").alias("terms"),
                                            F.collect_list("weight").alias("ws"))

@@ -109,6 +109,16 @@ def test_lsa_dot_products_match_numpy_svd(spark):
     assert np.allclose(got @ got.T, proj @ proj.T, atol=1e-6)
 
 
+def test_distributed_solver_agrees_with_gramian(spark):
+    mv = fixtures.movies(spark, TEXT_ROWS)
+    w = similarity.lexical_tfidf(mv, min_df=1, stop_words=())
+    vocab_a, a = similarity.right_singular_vectors(w, 3)
+    vocab_b, b = similarity.distributed_singular_vectors(w, 3)
+    assert vocab_a == vocab_b
+    # same subspace: projections onto either basis agree
+    assert np.allclose(a @ a.T, b @ b.T, atol=1e-6)
+
+
 def test_latent_dimension_rule():
     assert similarity.latent_dimension(500) == 128
     assert similarity.latent_dimension(100) == 99
