@@ -210,6 +210,11 @@ def catalog_facets(catalog: DataFrame) -> DataFrame:
     )
 
 
+def catalog_titles(filtered: DataFrame) -> DataFrame:
+    """Titles offered by the similar-title picker, in alphabetical (code-point) order."""
+    return filtered.select("movie_id", "title").orderBy("title", "movie_id")
+
+
 def popularity_rank(catalog: DataFrame) -> DataFrame:
     """0-based global position of every movie: weighted score desc, then movie_id asc."""
     order = [rounded("weighted_score").desc(), F.col("movie_id").asc()]

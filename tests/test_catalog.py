@@ -119,3 +119,18 @@ def test_search_blank_invalid_and_regex_queries(spark, cat):
     assert 2 not in lists and 5 not in lists
     assert lists[3] == [2, 1, 3, 5, 4]
     assert lists[4] == [2, 3, 5]
+
+
+def test_literal_search_and_titles(spark, cat):
+    import datetime as dt
+
+    from cinerank.sources.tables import LOOKUPS
+
+    lookups = spark.createDataFrame([(1, 9, "search", "(1995)", dt.datetime(2025, 1, 1))], LOOKUPS)
+    state = feedback.feedback_state(fixtures.feedback(spark, [(1, 9, 1, "like")]))
+    genres = feedback.feedback_genres(state, cat)
+    unfiltered = catalog.filter_catalog(cat, min_avg=0.0, min_votes=0)
+    literal = browse.search(lookups, unfiltered, state, genres, regex=False).collect()
+    assert [r["movie_id"] for r in literal] == [1]
+    titles = [r["title"] for r in catalog.catalog_titles(unfiltered).collect()]
+    assert titles == sorted(titles)

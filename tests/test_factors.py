@@ -109,3 +109,12 @@ def test_trained_model_beats_train_mean_on_test_tables(spark, sf01):
         F.sqrt(F.avg((F.col("prediction") - F.col("rating")) ** 2)).alias("als"),
         F.sqrt(F.avg((F.lit(mean) - F.col("rating")) ** 2)).alias("mean")).first()
     assert row["als"] < row["mean"]
+
+
+def test_flatten_nested_recommendations(spark):
+    from cinerank.operators.factors import flatten_recommendations
+
+    nested = spark.createDataFrame([(1, [(5, 0.9), (3, 0.5)])],
+                                   "user_id long, recommendations array<struct<movie_id:bigint,score:float>>")
+    rows = [(r["rank"], r["movie_id"]) for r in flatten_recommendations(nested).collect()]
+    assert rows == [(1, 5), (2, 3)]
