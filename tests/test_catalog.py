@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from cinerank.operators import browse, catalog, feedback
 from tests import fixtures
@@ -134,3 +136,37 @@ def test_literal_search_and_titles(spark, cat):
     assert [r["movie_id"] for r in literal] == [1]
     titles = [r["title"] for r in catalog.catalog_titles(unfiltered).collect()]
     assert titles == sorted(titles)
+
+
+def test_pruned_top_picks_equal_dense_ranking(spark):
+    import random
+
+    rnd = random.Random(11)
+    genres = ["A", "B", "C", "D"]
+    # made-up candidates with widely spread scores, so pruning removes most of them
+    rows = [(m, rnd.sample(genres, rnd.randint(1, 2)), round(rnd.uniform(1, 5), 2), rnd.randint(1, 50), "",
+             round(rnd.uniform(0.0, 6.0), 3)) for m in range(1, 301)]
+    cand = spark.createDataFrame(rows, "movie_id long, genre_list array<string>, avg_rating double, "
+                                       "rating_count long, search_text string, weighted_score double")
+    log_rows = []
+    seq = 0
+    for u in range(1, 21):
+        for m in rnd.sample(range(1, 301), rnd.randint(1, 15)):
+            seq += 1
+            log_rows.append((seq, u, m, rnd.choice(["like", "dislike"])))
+    state = feedback.feedback_state(fixtures.feedback(spark, log_rows))
+    ug = feedback.feedback_genres(state, cand)
+    got = {}
+    for r in browse.top_picks(cand, state, ug, n=10).where("user_id IS NOT NULL").collect():
+        got.setdefault(r["user_id"], []).append((r["rank"], r["movie_id"]))
+    dense = browse.personal_scores(cand, state, ug).join(cand.select("movie_id", "avg_rating"), "movie_id").collect()
+    want = {}
+    for r in dense:
+        want.setdefault(r["user_id"], []).append((-round(r["personal_score"], 9), -r["avg_rating"], r["movie_id"]))
+    assert {u: [m for _, m in sorted(v)] for u, v in got.items()} == \
+        {u: [m for _, _, m in sorted(v)[:10]] for u, v in want.items()}
+    pairs = browse.pruned_pairs(state.select("user_id").distinct(),
+                                cand.withColumnRenamed("weighted_score", "rank_score").withColumn(
+                                    "pos", F.row_number().over(Window.orderBy(F.desc("rank_score"), F.desc("avg_rating"), "movie_id")) - 1),
+                                state, 10)
+    assert pairs.count() < 20 * 300 / 2
