@@ -302,9 +302,14 @@ def blocked_top_k(queries: DataFrame, items: DataFrame, k: int, id_col: str, vec
                                 q_blocks)
 
 
-def semantic_neighbors(latent: DataFrame, n: int = NEIGHBORS) -> DataFrame:
-    """Each movie's ``n`` nearest other movies by dot product of LSA vectors (rounded to 6 dp)."""
+def semantic_neighbors(latent: DataFrame, n: int = NEIGHBORS, seeds: DataFrame | None = None) -> DataFrame:
+    """Each movie's ``n`` nearest other movies by dot product of LSA vectors (rounded to 6 dp).
+
+    With ``seeds`` (a ``movie_id`` column) only those movies' lists are computed;
+    a seed's list does not depend on which other seeds are asked for.
+    """
     v = latent.select("movie_id", "latent")
-    out = blocked_top_k(v, v, n, "movie_id", "latent", query_id="seed_id", item_id="movie_id",
+    q = v if seeds is None else v.join(seeds.select("movie_id").distinct(), "movie_id", "left_semi")
+    out = blocked_top_k(q, v, n, "movie_id", "latent", query_id="seed_id", item_id="movie_id",
                         exclude_self=True, decimals=NEIGHBOR_DECIMALS)
     return out.select(F.col("seed_id"), "movie_id", "score", "rank")
