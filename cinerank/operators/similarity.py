@@ -67,15 +67,23 @@ def _fill_candidates(movies: DataFrame, n: int) -> DataFrame:
     return movies.select("movie_id").orderBy("movie_id").limit(n + 1)
 
 
-def lexical_neighbors(weights: DataFrame, movies: DataFrame, n: int = NEIGHBORS, salt: int = 16) -> DataFrame:
+def lexical_neighbors(weights: DataFrame, movies: DataFrame, n: int = NEIGHBORS, salt: int = 16,
+                      seeds: DataFrame | None = None) -> DataFrame:
     """Each movie's ``n`` nearest other movies by cosine of the lexical rows.
 
     Scores are rounded to 6 decimals before ranking; ties and the zero-score
     fillers go to the smaller movie_id. The seed is excluded by id, so a movie
-    with identical text is a neighbor with score 1.
+    with identical text is a neighbor with score 1. With ``seeds`` (a
+    ``movie_id`` column) only those movies' lists are computed.
     """
-    seeds = movies.select(F.col("movie_id").alias("seed_id"))
-    left = weights.select(F.col("movie_id").alias("seed_id"), "term", F.col("weight").alias("w1"),
+    if seeds is not None:
+        wanted = seeds.select("movie_id").distinct()
+        seed_weights = weights.join(wanted, "movie_id", "left_semi")
+        seeds = movies.join(wanted, "movie_id", "left_semi").select(F.col("movie_id").alias("seed_id"))
+    else:
+        seed_weights = weights
+        seeds = movies.select(F.col("movie_id").alias("seed_id"))
+    left = seed_weights.select(F.col("movie_id").alias("seed_id"), "term", F.col("weight").alias("w1"),
                           F.pmod(F.hash("movie_id"), F.lit(salt)).alias("salt"))
     right = weights.select("movie_id", "term", F.col("weight").alias("w2"),
                            F.explode(F.sequence(F.lit(0), F.lit(salt - 1))).alias("salt"))

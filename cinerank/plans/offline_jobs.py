@@ -75,13 +75,17 @@ class Comparison:
 
     @property
     def lexical_neighbors(self) -> DataFrame:
-        return self._get("lexical_neighbors",
-                         lambda: similarity.lexical_neighbors(self.lexical_weights, self.movies), keep=True)
+        return self._get("lexical_neighbors", lambda: similarity.lexical_neighbors(
+            self.lexical_weights, self.movies, seeds=self._seed_movies()), keep=True)
 
     @property
     def semantic_neighbors(self) -> DataFrame:
         return self._get("semantic_neighbors", lambda: similarity.semantic_neighbors(
-            similarity.lsa_vectors(self.lexical_weights, self.movies)), keep=True)
+            similarity.lsa_vectors(self.lexical_weights, self.movies), seeds=self._seed_movies()), keep=True)
+
+    def _seed_movies(self) -> DataFrame:
+        """Only the users' seed movies need neighbor lists."""
+        return self.seeds.select(F.col("seed_id").alias("movie_id")).distinct()
 
     def recommendations(self, model: str) -> DataFrame:
         def build():
