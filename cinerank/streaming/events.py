@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,14 @@ def parse_events(events: DataFrame) -> DataFrame:
                     F.col("j.timestamp").alias("ts")))
 
 
+def parse_events_with_arrival(events: DataFrame) -> DataFrame:
+    """``parse_events`` plus each line's file arrival time."""
+    parsed = events.select("line_id", "file_name", "arrived_at", F.from_json("payload", PAYLOAD_SCHEMA).alias("j"),
+                           F.json_object_keys("payload").alias("_keys"))
+    return (parsed.where(F.col("_keys").isNotNull() & F.col("j.user_id").isNotNull())
+            .select("line_id", "file_name", "arrived_at", F.col("j.user_id").alias("user_id")))
+
+
 def active_users(parsed: DataFrame) -> DataFrame:
     """Each user once over the stream's life (state kept in the checkpoint).
 
@@ -55,6 +64,36 @@ def active_users(parsed: DataFrame) -> DataFrame:
     return parsed.select("user_id", F.col("file_name").alias("first_file")).dropDuplicates(["user_id"])
 
 
+def _first_sighting(key, batches, state):
+    """Emit a user once, with its earliest file in this micro-batch, then remember it."""
+    if state.exists:
+        for _ in batches:
+            pass
+        return
+    best = None
+    for pdf in batches:
+        if len(pdf):
+            row = pdf.sort_values(["arrived_at", "file_name"]).iloc[0]
+            if best is None or (row["arrived_at"], row["file_name"]) < (best["arrived_at"], best["file_name"]):
+                best = row
+    if best is not None:
+        state.update((True,))
+        yield pd.DataFrame({"user_id": [key[0]], "first_file": [best["file_name"]]})
+
+
+def active_users_any_batch(parsed: DataFrame) -> DataFrame:
+    """Each user once over the stream's life, attributed to its earliest file even
+    when a micro-batch holds several files.
+
+    Per-user state (one flag) lives in the checkpointed state store; within a
+    batch the user's rows are reduced to the earliest (arrived_at, file_name).
+    """
+    return (parsed.select("user_id", "file_name", "arrived_at")
+            .groupBy("user_id")
+            .applyInPandasWithState(_first_sighting, "user_id long, first_file string", "seen boolean",
+                                    "append", "NoTimeout"))
+
+
 def batch_writer(out_path: str, transform: Callable[[DataFrame], DataFrame] | None = None,
                  skip_empty: bool = True):
     """A foreachBatch function writing each batch to ``out_path/batch_id=N`` (overwrite)."""
@@ -98,8 +137,13 @@ def stream_parsed(spark: SparkSession, folder: str, out_path: str, checkpoint: s
                                          "rating double, ts long")
 
 
-def stream_active_users(spark: SparkSession, folder: str, out_path: str, checkpoint: str) -> DataFrame:
-    run_to_end(active_users(parse_events(read_event_files(spark, folder))), batch_writer(out_path), checkpoint)
+def stream_active_users(spark: SparkSession, folder: str, out_path: str, checkpoint: str,
+                        files_per_batch: int = 1) -> DataFrame:
+    """Emit each user once; with several files per micro-batch the earliest file still wins."""
+    events = read_event_files(spark, folder, files_per_batch)
+    users = (active_users(parse_events(events)) if files_per_batch == 1
+             else active_users_any_batch(parse_events_with_arrival(events)))
+    run_to_end(users, batch_writer(out_path), checkpoint)
     return read_batches(spark, out_path, "user_id long, first_file string")
 
 

@@ -112,3 +112,14 @@ def test_scoring_streams_skip_unknown_users(spark, tmp_path, per_batch):
     keys = sorted((r["file_name"], r["user_id"]) if per_batch else r["user_id"] for r in out)
     assert keys == ([("f1", 1), ("f2", 1), ("f2", 2)] if per_batch else [1, 2])
     assert all(len(r["recommendations"]) == 3 for r in out)
+
+
+def test_active_users_with_several_files_per_batch(spark, tmp_path):
+    folder = str(tmp_path)
+    land(spark, folder, "f1", [ev_json(1), ev_json(2)], 0, 1)
+    land(spark, folder, "f2", [ev_json(2), ev_json(3)], 10, 2)
+    land(spark, folder, "f3", [ev_json(3), ev_json(4)], 20, 3)
+    out = ev.stream_active_users(spark, os.path.join(folder, "in"), os.path.join(folder, "out"),
+                                 os.path.join(folder, "ck"), files_per_batch=2)
+    assert sorted((r["user_id"], r["first_file"]) for r in out.collect()) == [(1, "f1"), (2, "f1"), (3, "f2"),
+                                                                             (4, "f3")]
