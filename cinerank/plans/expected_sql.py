@@ -446,3 +446,44 @@ ALL.update({
     "lexical_seeded_recommendations": LEXICAL_SEEDED_RECOMMENDATIONS,
     "lexical_metric_curves": LEXICAL_METRIC_CURVES,
 })
+
+_SPARK_STOP_LIST = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in __import__(
+    "cinerank.functions.stopwords", fromlist=["SPARK_ENGLISH_STOP_WORDS"]).SPARK_ENGLISH_STOP_WORDS) + "]"
+
+CONTENT_CTE = CLEAN_MOVIES + """,
+clean_tags AS (
+  SELECT movie_id, tag FROM movie_tags
+  WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND tag IS NOT NULL AND ts IS NOT NULL
+),
+content_parts AS (
+  SELECT movie_id, title || ' ' || replace(coalesce(genres, ''), '|', ' ') AS text FROM clean_movies
+  UNION ALL
+  SELECT t.movie_id, t.tag FROM clean_tags t SEMI JOIN clean_movies m ON t.movie_id = m.movie_id
+),
+content_tokens AS (
+  SELECT movie_id, unnest(regexp_split_to_array(lower(text), '[^a-z0-9_]+')) AS term FROM content_parts
+),
+content_tf AS (
+  SELECT movie_id, term, count(*) AS tf FROM content_tokens
+  WHERE term <> '' AND NOT list_contains(""" + _SPARK_STOP_LIST + """, term)
+  GROUP BY movie_id, term
+),
+content_df AS (SELECT term, count(*) AS df FROM content_tf GROUP BY term),
+content_n AS (SELECT count(*) AS n FROM clean_movies),
+content_features AS (
+  SELECT movie_id, term, CAST(tf AS BIGINT) AS tf, tf * ln((n + 1.0) / (df + 1.0)) AS weight
+  FROM content_tf JOIN content_df USING (term), content_n
+)"""
+
+BUILD_CONTENT_FEATURES = "WITH " + CONTENT_CTE + " SELECT movie_id, term, tf, weight FROM content_features"
+
+USER_CONTENT_PROFILES = "WITH " + CLEAN_RATINGS + "," + CONTENT_CTE + """
+SELECT r.user_id, f.term, sum(f.weight) AS weight
+FROM clean_ratings r JOIN content_features f ON f.movie_id = r.movie_id
+WHERE r.rating >= 4.0
+GROUP BY r.user_id, f.term"""
+
+ALL.update({
+    "build_content_features": BUILD_CONTENT_FEATURES,
+    "user_content_profiles": USER_CONTENT_PROFILES,
+})
