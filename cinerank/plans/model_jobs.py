@@ -64,7 +64,9 @@ def hybrid_recommendations(spark: SparkSession, tables_dir: str, out_path: str |
     ratings = inputs.ratings(spark, tables_dir)
     movies = inputs.movies(spark, tables_dir)
     features = content.tfidf_long(movies, inputs.tags(spark, tables_dir))
-    cands = fm.recommend(ratings.select("user_id"), CANDIDATE_FACTOR * k).select(
+    # Only users the model knows get candidates; its saved index already lists
+    # them once, so the ratings need no second scan and distinct for user ids.
+    cands = fm.recommend(fm.users, CANDIDATE_FACTOR * k).select(
         "user_id", "movie_id", F.col("score").alias("als_score"))
     profiles = content.user_profiles(content.liked(ratings), features)
     write_table(hybrid_rerank(cands, profiles, features, movies, k), out_path)
