@@ -15,6 +15,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -124,15 +126,23 @@ def right_singular_vectors(weights: DataFrame, k: int) -> tuple[list[str], np.nd
     Components with singular value below 1e-9 of the largest are dropped, so k
     never exceeds the rank of X.
     """
-    entries = gramian_entries(weights).collect()
-    vocab = sorted({e["term_a"] for e in entries} | {e["term_b"] for e in entries})
+    # The entries arrive as Arrow columns and fill the matrix by vectorized
+    # indexing, so no Python object is built per entry.
+    entries = gramian_entries(weights).toArrow()
+    term_a = entries.column("term_a").combine_chunks()
+    term_b = entries.column("term_b").combine_chunks()
+    # Arrow sorts strings by their UTF-8 bytes, which is code-point order.
+    terms = pc.unique(pa.concat_arrays([term_a, term_b]))
+    terms = terms.take(pc.sort_indices(terms))
+    vocab = terms.to_pylist()
     if not vocab:
         return vocab, np.zeros((0, 0))
-    index = {t: i for i, t in enumerate(vocab)}
+    i = pc.index_in(term_a, value_set=terms).to_numpy()
+    j = pc.index_in(term_b, value_set=terms).to_numpy()
+    g = entries.column("g").to_numpy()
     gram = np.zeros((len(vocab), len(vocab)))
-    for e in entries:
-        i, j = index[e["term_a"]], index[e["term_b"]]
-        gram[i, j] = gram[j, i] = e["g"]
+    gram[i, j] = g
+    gram[j, i] = g
     evals, evecs = np.linalg.eigh(gram)
     order = np.argsort(-evals, kind="stable")
     s = np.sqrt(np.clip(evals[order], 0.0, None))
