@@ -208,8 +208,9 @@ def lsa_vectors(weights: DataFrame, movies: DataFrame, k: int | None = None) ->
     else:
         vocab, basis = right_singular_vectors(weights, min(want, max(v_size, 1)))
     dims = basis.shape[1] if basis.size else 0
-    rows = weights.groupBy("movie_id").agg(F.collect_list("term").alias("terms"),
-                                           F.collect_list("weight").alias("ws"))
+    # One list of (term, weight) pairs, split into fields, keeps the pairs aligned.
+    rows = (weights.groupBy("movie_id").agg(F.collect_list(F.struct("term", "weight")).alias("p"))
+            .select("movie_id", F.col("p.term").alias("terms"), F.col("p.weight").alias("ws")))
     if dims:
         projected = rows.mapInPandas(_project(vocab, basis), "movie_id long, latent array<double>")
     else:
@@ -226,7 +227,8 @@ def _block(df: DataFrame, id_col: str, vec_col: str, rows_per_block: int, n_rows
     return (df.select(F.col(id_col).alias("id"), F.col(vec_col).alias("vec"))
             .withColumn(f"{name}_block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
             .groupBy(f"{name}_block")
-            .agg(F.collect_list("id").alias(f"{name}_ids"), F.collect_list("vec").alias(f"{name}_vecs")))
+            .agg(F.collect_list(F.struct("id", "vec")).alias("p"))
+            .select(f"{name}_block", F.col("p.id").alias(f"{name}_ids"), F.col("p.vec").alias(f"{name}_vecs")))
 
 
 def _top_k_pairs(k: int, exclude_self: bool, decimals: int | None):
