@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.llm.vectors import stacked, usable, width
+from cinerank.llm.vectors import stacked, usable_vectors, width
 from cinerank.operators.ranking import top_k_per_group
 from cinerank.session import materialize
 
@@ -79,14 +79,13 @@ class BoxTree:
 def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` largest inner products of each query row with any other row.
 
-    ``vectors`` has vec_id and embedding; components become floor(scale * x), so
+    ``vectors`` has vec_id and embedding, and ``is_query`` is a condition on them; components become floor(scale * x), so
     scores are exact integers. Equal scores go to the smaller vec_id. Vectors that
     are null or hold null or non-finite components, and rows without vec_id, take no
     part. With fewer than ``k`` other rows, all are returned.
     """
     whole = F.transform("embedding", lambda x: F.floor(F.lit(float(scale)) * x.cast("double")))
-    rows = materialize(vectors.where("vec_id IS NOT NULL").where(usable("embedding"))
-                       .select("vec_id", whole.alias("point"), is_query.alias("is_query")))
+    rows = materialize(usable_vectors(vectors).select("vec_id", whole.alias("point"), is_query.alias("is_query")))
     dimensions, count = width(rows, "point"), rows.count()
     shards = -(-count // SHARD_ROWS) or 1
     shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")

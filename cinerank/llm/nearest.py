@@ -17,14 +17,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.llm.vectors import stacked, usable, width
+from cinerank.llm.vectors import stacked, usable_vectors, width
 from cinerank.operators.ranking import top_k_per_group
 from cinerank.session import materialize
 
 TRAINING_ROWS = 20_000
 LIST_ROWS = 400
 MOST_LISTS = 4096
-PROBES = 16
+RECALL = 0.97
+TRIAL_QUERIES = 500
 BLOCK_ROWS = 2048
 CONFIDENCE = 2.1
 COLUMN_BLOCKS = (8, 16, 32, 64, 128, 256, 512, 1024)
@@ -54,6 +55,21 @@ def centres(sample: np.ndarray, lists: int, rounds: int = 12) -> np.ndarray:
     return found
 
 
+def lists_to_visit(sample: np.ndarray, middle: np.ndarray, k: int) -> int:
+    """Lists a query must visit to meet RECALL of its ``k`` nearest neighbours, measured inside the sample.
+
+    Neighbours in the whole table are nearer than those in a sample of it, so the number errs upward.
+    """
+    trial = sample[:TRIAL_QUERIES]
+    cosine = trial @ sample.T
+    cosine[np.arange(len(trial)), np.arange(len(trial))] = -2
+    near = np.argsort(-cosine, axis=1)[:, :k]
+    home = np.concatenate([(part @ middle.T).argmax(1) for part in np.array_split(sample, len(sample) // 4096 + 1)])
+    place = np.argsort(np.argsort(-(trial @ middle.T), axis=1), axis=1)  # of each list in each query's order
+    visited = place[np.arange(len(trial))[:, None], home[near]]
+    return int(np.quantile(visited, RECALL, method="higher")) + 1
+
+
 def scan(query: np.ndarray, rows: np.ndarray, worst: float, k: int) -> np.ndarray:
     """Indexes of the rows that may be among the ``k`` nearest of ``query``.
 
@@ -76,23 +92,26 @@ def scan(query: np.ndarray, rows: np.ndarray, worst: float, k: int) -> np.ndarra
     return np.concatenate((np.flatnonzero(full <= worst + 1e-9), alive))
 
 
-def nearest_neighbors(vectors: DataFrame, is_query: Column, k: int = 5, probes: int = PROBES) -> DataFrame:
+def nearest_neighbors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest rows found for each query row, by cosine.
 
-    ``vectors`` has vec_id and embedding. A query never finds its own row. Equal
+    ``vectors`` has vec_id and embedding, and ``is_query`` is a condition on them. A query never finds its own row. Equal
     cosines go to the smaller vec_id. Vectors that are null, zero or hold null or
     non-finite components, and rows without vec_id, take no part. The centres are
-    fitted on at most TRAINING_ROWS rows; every row is indexed. A query visits
-    ``probes`` lists, and more while these hold no more than ``k`` rows.
+    fitted on at most TRAINING_ROWS rows; every row is indexed. A query visits as
+    many lists as neighbours inside that sample call for, and more while these hold
+    no more than ``k`` rows.
     """
-    usable_rows = vectors.where("vec_id IS NOT NULL").where(usable("embedding")).where(F.exists("embedding", lambda v: v != 0))
-    rows = materialize(usable_rows.select("vec_id", "embedding", is_query.alias("is_query")))
+    rows = materialize(usable_vectors(vectors).where(F.exists("embedding", lambda v: v != 0))
+                       .select("vec_id", "embedding", is_query.alias("is_query")))
     dimensions, count = width(rows, "embedding"), rows.count()
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(TRAINING_ROWS).select("embedding").toPandas()["embedding"]
     turn = rotation(max(dimensions, 1))
     if count == 0:
         return rows.select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
-    middle = centres(unit(stacked(sample, dimensions, np.float64)) @ turn, min(MOST_LISTS, -(-count // LIST_ROWS)))
+    fitted = unit(stacked(sample, dimensions, np.float64)) @ turn
+    middle = centres(fitted, min(MOST_LISTS, -(-count // LIST_ROWS)))
+    probes = lists_to_visit(fitted, middle, k)
 
     def turned(embeddings: pd.Series) -> np.ndarray:
         return unit(stacked(embeddings, dimensions, np.float64)) @ turn

@@ -82,6 +82,11 @@ class BoostedTrees:
     leaf: np.ndarray
     base: float
 
+    @property
+    def informed(self) -> bool:
+        """False when there was nothing to learn from; the probability is then the same for every text."""
+        return len(self.feature) > 0
+
     def probability(self, x: np.ndarray) -> np.ndarray:
         total = np.full(len(x), self.base)
         rows = np.arange(len(x))

@@ -81,6 +81,11 @@ class ToxicPassages:
     slope: float = 1.0
     offset: float = 0.0
 
+    @property
+    def informed(self) -> bool:
+        """False when there was nothing to learn from; the probability is then the same for every text."""
+        return self.slope != 0
+
     def word_score(self, word: str) -> float:
         rate, seen = self.base, -1.0
         for slot in word_slots(word):

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def usable(vector: str) -> Column:
-    """True for vectors that are not null and hold only finite numbers."""
-    x = F.col(vector)
-    bad = F.exists(x, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
-    return F.coalesce(x.isNotNull() & ~bad, F.lit(False))
+def usable_vectors(vectors: DataFrame) -> DataFrame:
+    """(vec_id, embedding), one row per id, of vectors that are not null and hold only finite numbers.
+
+    Of several vectors under one id the smallest in array order counts. Rows without vec_id are left out.
+    """
+    bad = F.exists("embedding", lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
+    return (vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()).where(~bad)
+            .groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
 
 
 def width(vectors: DataFrame, vector: str) -> int:

@@ -16,15 +16,15 @@ from cinerank.session import work_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects; without labels of both kinds, keep all."""
     model = quality.fit_quality(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return docs.where(model.score(F.col("text")) >= quality.ACCEPT)
+    return docs.where(model.score(F.col("text")) >= quality.ACCEPT) if model.informed else docs
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents with toxic passages."""
+    """Drop documents with toxic passages; without labels of both kinds, keep all."""
     model = toxicity.fit_toxicity(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return docs.where(model.score(F.col("text")) < toxicity.FLAGGED)
+    return docs.where(model.score(F.col("text")) < toxicity.FLAGGED) if model.informed else docs
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
