@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import base64
 import heapq
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from hashlib import sha256
+from itertools import chain, count, islice
 
 import numpy as np
 import pandas as pd
@@ -21,11 +23,11 @@ from pyspark.sql import functions as F
 
 # How text is cut into words before merging; merges never cross words.
 SPLIT = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
+    r" ?\p{L}+|'(?:[stmd]|re|ve|ll)| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-WORDS_AT_ONCE = 300_000
-NO_PAIR = 2 ** 62
-MEMO_WORDS = 300_000
+WORDS_AT_ONCE = 200_000
+NO_PAIR = 2 ** 31 - 1
+MEMO_WORDS = 500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -41,7 +43,7 @@ def leftmost_apart(places: np.ndarray, after: np.ndarray) -> np.ndarray:
         if at != blocked:
             taken.append(at)
             blocked = then
-    return np.array(taken)
+    return np.array(taken, np.int32)
 
 
 class ByteBPE:
@@ -58,25 +60,25 @@ class ByteBPE:
         pairs = {ranks[t[:k]] * self.size + ranks[t[k:]]: i
                  for t, i in ranks.items() for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks}
         self.pair = np.array(sorted(pairs) or [-1], np.int64)
-        self.merged = np.array([pairs.get(p, NO_PAIR) for p in self.pair.tolist()], np.int64)
-        self.byte_ids = np.array([ranks.get(bytes([b]), self.size - 1) for b in range(256)], np.int64)
+        self.merged = np.array([pairs.get(p, NO_PAIR) for p in self.pair.tolist()], np.int32)
+        self.byte_ids = np.array([ranks.get(bytes([b]), self.size - 1) for b in range(256)], np.int32)
 
     def _merge_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of joining each two neighbouring tokens, NO_PAIR where they can't be joined."""
-        wanted = left * self.size + right
+        wanted = left * np.int64(self.size) + right
         at = np.minimum(np.searchsorted(self.pair, wanted), len(self.pair) - 1)
-        return np.where(self.pair[at] == wanted, self.merged[at], NO_PAIR)
+        return np.where(self.pair[at] == wanted, self.merged[at], np.int32(NO_PAIR))
 
     def replay_merges(self, words: list[bytes]) -> list[bytes]:
         """Token ids of each word, as the bytes of 32-bit integers."""
         gap = self.size - 1
         starts = np.cumsum([1, *(len(w) + 1 for w in words)])
-        ids = np.full(starts[-1] + 1, gap)
+        ids = np.full(starts[-1] + 1, gap, np.int32)
         inside = np.ones(len(ids), bool)
         inside[starts - 1] = inside[-1] = False
         ids[inside] = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
-        after, before = np.arange(1, len(ids) + 1), np.arange(-1, len(ids) - 1)
-        rank = np.append(self._merge_ranks(ids[:-1], ids[1:]), NO_PAIR)  # of the pair that starts here
+        after, before = np.arange(1, len(ids) + 1, dtype=np.int32), np.arange(-1, len(ids) - 1, dtype=np.int32)
+        rank = np.append(self._merge_ranks(ids[:-1], ids[1:]), np.int32(NO_PAIR))  # of the pair that starts here
         index: dict[int, list[np.ndarray]] = {}
         waiting: list[int] = []
 
@@ -94,7 +96,7 @@ class ByteBPE:
                     heapq.heappush(waiting, key)
                 index[key].append(places[lo:hi])
 
-        add(np.arange(len(ids)))
+        add(np.arange(len(ids), dtype=np.int32))
         while waiting:
             now = heapq.heappop(waiting)
             places = np.concatenate(index.pop(now))
@@ -112,48 +114,80 @@ class ByteBPE:
             rank[left] = self._merge_ranks(ids[left], ids[places])
             add(np.concatenate((left, places)))
         kept = np.concatenate(([0], np.cumsum(ids != -1)))
-        flat = ids[ids != -1].astype(np.int32).tobytes()
+        flat = ids[ids != -1].tobytes()
         return [flat[4 * a:4 * b] for a, b in zip(kept[starts[:-1]].tolist(), (kept[starts[1:] - 1]).tolist(), strict=True)]
 
-    def learn(self, words: Iterable[str], memo: dict[str, bytes]) -> None:
-        """Add the ids of all ``words`` to ``memo``; a word that is a token itself is that token."""
-        new = [(w, w.encode("utf-8", "replace")) for w in words]
-        memo.update((w, np.int32(self.ranks[b]).tobytes()) for w, b in new if b in self.ranks)
-        rest = [(w, b) for w, b in new if b not in self.ranks]
-        for i in range(0, len(rest), WORDS_AT_ONCE):
-            part = rest[i:i + WORDS_AT_ONCE]
-            memo.update(zip((w for w, _ in part), self.replay_merges([b for _, b in part]), strict=True))
-
-    def encode_batch(self, texts: Iterable[str | None], memo: dict[str, bytes] | None = None) -> list[np.ndarray]:
-        """Token ids of each text; null and empty texts have none."""
-        memo = {} if memo is None else memo
-        cut = [SPLIT.findall(t or "") for t in texts]
-        self.learn(set(chain.from_iterable(cut)).difference(memo), memo)
-        return [np.frombuffer(b"".join(map(memo.__getitem__, words)), np.int32) for words in cut]
-
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
     def encode_column(self, text: Column) -> Column:
-        """Token ids of a text column as ``array<int>``."""
+        """Token ids of a text column as ``array<int>``; null and empty texts have none."""
         model = self
 
         @F.pandas_udf("array<int>")
         def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            memo: dict[str, bytes] = {}
+            memo = WordMemo(model)
             for texts in batches:
-                if len(memo) > MEMO_WORDS:
-                    memo.clear()
-                yield pd.Series(model.encode_batch(texts, memo), dtype=object)
+                yield pd.Series(list(memo.encode(texts)), dtype=object)
 
         return encode(text)
 
     def decode_column(self, ids: Column) -> Column:
         """Bytes of a column of token ids; a null list gives null."""
-        model = self
+        tokens = self.tokens
 
         @F.pandas_udf("binary")
         def decode(lists: pd.Series) -> pd.Series:
-            return lists.map(lambda ids: None if ids is None else model.decode(ids))
+            return lists.map(lambda ids: None if ids is None else b"".join(map(tokens.__getitem__, ids.tolist())))
 
         return decode(ids)
+
+    def digest_column(self, text: Column) -> Column:
+        """Struct of token count, SHA-256 of the ids joined by commas, and SHA-256 of the decoded bytes.
+
+        The ids stay in the task that makes them, one text at a time.
+        """
+        model = self
+        digest = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+
+        @F.pandas_udf(digest)
+        def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            memo = WordMemo(model)
+            names = {i: str(i) for i in model.tokens}
+            for texts in batches:
+                yield pd.DataFrame(
+                    [(len(ids), sha256(",".join(map(names.__getitem__, ids.tolist())).encode()).hexdigest(),
+                      sha256(model.decode(ids)).hexdigest()) for ids in memo.encode(texts)],
+                    columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+        return digests(text)
+
+
+class WordMemo:
+    """Words met so far, numbered, with their token ids; texts are kept as word numbers, not as strings."""
+
+    def __init__(self, model: ByteBPE) -> None:
+        self.model = model
+        self.numbers: dict[str, int] = defaultdict(count().__next__)
+        self.ids: list[bytes] = []
+
+    def learn(self) -> None:
+        """Find the ids of words numbered since the last call; a word that is a token itself is that token."""
+        new = [w.encode("utf-8", "replace") for w in islice(self.numbers, len(self.ids), None)]
+        ranks = self.model.ranks
+        rest = [w for w in new if w not in ranks]
+        merged = chain.from_iterable(self.model.replay_merges(rest[i:i + WORDS_AT_ONCE])
+                                     for i in range(0, len(rest), WORDS_AT_ONCE))
+        self.ids += [np.int32(ranks[w]).tobytes() if w in ranks else next(merged) for w in new]
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """Token ids of each text, in turn."""
+        if len(self.ids) > MEMO_WORDS:
+            self.numbers, self.ids = defaultdict(count().__next__), []
+        numbered = []
+        for text in texts:
+            words = SPLIT.findall(text or "")
+            numbered.append(np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words)))
+        self.learn()
+        for words in numbered:
+            yield np.frombuffer(b"".join(map(self.ids.__getitem__, words.tolist())), np.int32)

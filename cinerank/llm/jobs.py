@@ -70,10 +70,8 @@ def encoded_documents(spark: SparkSession, tables_dir: str, ranks_path: str | No
     """
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     model = bpe.ByteBPE(bpe.read_ranks(path))
-    ids = _table(spark, tables_dir, "documents").select("doc_id", model.encode_column(F.col("text")).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                      F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-                      F.sha2(model.decode_column(F.col("ids")), 256).alias("decoded_sha256"))
+    docs = _table(spark, tables_dir, "documents")
+    return docs.select("doc_id", model.digest_column(F.col("text")).alias("digest")).select("doc_id", "digest.*")
 
 
 def best_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from hashlib import sha256
 from itertools import combinations
 
 import numpy as np
@@ -178,7 +179,7 @@ def test_encoding_equals_reference_library(ranks):
     alphabets = ("ab \n\t'sre", "aaaaa  ", "\x1c\x85 \u00a0a1.\u200b", "日本語テキスト漢字é😀👍🏽 ", "theingandtion ", "".join(map(chr, range(32, 127))))
     texts = ["", *("".join(rng.choices(rng.choice(alphabets), k=rng.randint(1, 60))) for _ in range(5000))]
     model = bpe.ByteBPE(ranks)
-    for text, ids in zip(texts, model.encode_batch(texts), strict=True):
+    for text, ids in zip(texts, bpe.WordMemo(model).encode(texts), strict=True):
         assert ids.tolist() == library.encode_ordinary(text)
         assert model.decode(ids) == text.encode()
 
@@ -187,6 +188,9 @@ def test_encoding_columns_round_trip(odd_docs, ranks):
     model = bpe.ByteBPE(ranks)
     encoded = odd_docs.select("text", model.encode_column(F.col("text")).alias("ids"))
     rows = encoded.select("text", model.decode_column(F.col("ids")).alias("back")).collect()
+    digests = odd_docs.select("text", model.digest_column(F.col("text")).alias("d"), F.size(model.encode_column(F.col("text"))).alias("n"))
+    for r in digests.collect():
+        assert r["d"]["n_tokens"] == r["n"] and r["d"]["decoded_sha256"] == sha256((r["text"] or "").encode()).hexdigest()
     assert len(rows) == 10 and all(bytes(r["back"]) == (r["text"] or "").encode() for r in rows)
 
 
