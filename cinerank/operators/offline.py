@@ -137,7 +137,8 @@ def headline(summary: DataFrame) -> DataFrame:
         F.max("hit_rate").alias("best_hit_rate"),
         (F.max("hit_rate") - F.min("hit_rate")).alias("hit_rate_spread"),
         F.max("mrr").alias("best_mrr"),
-        F.max("coverage").alias("best_coverage"))
+        # Coverage is 0, not null, when nobody was evaluated.
+        F.when(F.max("hit_rate").isNotNull(), F.max("coverage")).alias("best_coverage"))
 
 
 def list_arrays(lists: DataFrame) -> DataFrame:

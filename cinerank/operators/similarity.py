@@ -29,7 +29,7 @@ NEIGHBOR_DECIMALS = 6
 
 def lexical_document(title, genres):
     """Title without a final ``(YYYY)`` (only when nothing follows it), a space, spaced genres."""
-    no_year = F.regexp_replace(title, r"\(\d{4}\)$", "")
+    no_year = F.regexp_replace(title, r"\(\d{4}\)\z", "")
     spaced = F.regexp_replace(F.coalesce(genres, F.lit("Unknown")), r"\|", " ")
     return F.lower(F.concat(no_year, F.lit(" "), spaced))
 

@@ -13,6 +13,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinerank.session import materialize
+
 # Largest number of rows whose distinct values are counted on the driver to finish an exact quantile.
 EXACT_QUANTILE_FINISH = 200_000
 
@@ -103,12 +105,17 @@ def latest_truth(ratings: DataFrame) -> DataFrame:
     return latest_per_user(ratings).select("user_id", "movie_id")
 
 
-def leave_last_out(ratings: DataFrame, eligible: DataFrame) -> DataFrame:
-    """Each eligible user's latest row (ts desc, movie_id desc) is the holdout; the rest is history."""
-    rows = ratings.join(eligible.select("user_id"), "user_id", "left_semi")
-    last = latest_per_user(rows).select("user_id", F.col("ts").alias("_hts"), F.col("movie_id").alias("_hmid"))
+def leave_last_out(ratings: DataFrame, min_history: int = 8) -> DataFrame:
+    """Each eligible user's latest row (ts desc, movie_id desc) is the holdout; the rest is history.
+
+    Row count and latest row come from one aggregate. It is stored before the join,
+    so both join sides are plain shuffles and a user with very many rows can be split.
+    """
+    users = (ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("ts", "movie_id")).alias("last"))
+             .where(F.col("n") >= min_history))
+    last = materialize(users.select("user_id", F.col("last.ts").alias("_hts"), F.col("last.movie_id").alias("_hmid")))
     is_holdout = (F.col("ts") == F.col("_hts")) & (F.col("movie_id") == F.col("_hmid"))
-    return rows.join(last, "user_id").select(
+    return ratings.join(last, "user_id").select(
         "user_id", "movie_id", "ts", "rating",
         F.when(is_holdout, F.lit("holdout")).otherwise(F.lit("history")).alias("role"))
 

@@ -57,7 +57,7 @@ def top_weighted_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_facets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cat.catalog_facets(inputs.catalog(spark, tables_dir))
+    return cat.catalog_facets(inputs.described_movies(spark, tables_dir))
 
 
 def catalog_filter(spark: SparkSession, tables_dir: str, genres=("Comedy", "Drama"), year_min: int = 1990,

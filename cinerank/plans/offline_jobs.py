@@ -34,7 +34,7 @@ class Comparison:
         # Reused by every list and metric of the comparison.
         self.ratings = inputs.ratings(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
         self.movies = inputs.movies(spark, tables_dir)
-        self.catalog = inputs.catalog(spark, tables_dir)
+        self._tables_dir = tables_dir
         self._cache: dict[str, DataFrame] = {}
 
     def _get(self, key, build, keep: bool = False):
@@ -45,13 +45,17 @@ class Comparison:
             self._cache[key] = materialize(df) if keep else df
         return self._cache[key]
 
+    @property
+    def catalog(self) -> DataFrame:
+        return self._get("catalog", lambda: inputs.catalog(self.spark, self._tables_dir))
+
     @property
     def eligible(self) -> DataFrame:
         return self._get("eligible", lambda: splits.eligible_users(self.ratings))
 
     @property
     def split(self) -> DataFrame:
-        return self._get("split", lambda: splits.leave_last_out(self.ratings, self.eligible), keep=True)
+        return self._get("split", lambda: splits.leave_last_out(self.ratings), keep=True)
 
     @property
     def history(self) -> DataFrame:

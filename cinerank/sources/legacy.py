@@ -27,11 +27,13 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": '""',
 }
+# Reading: no text stands for null, and only a line feed ends a row, so files stay splittable.
+CSV_READ_OPTIONS = {**{k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"}, "nullValue": "\x00", "lineSep": "\n"}
 
 
 def split_legacy_lines(lines: DataFrame) -> DataFrame:
     """(line_id, file, fields) for every non-empty line with its file's field count."""
-    text = F.regexp_replace(F.decode(F.col("line"), "ISO-8859-1"), "\r$", "")
+    text = F.regexp_replace(F.decode(F.col("line"), "ISO-8859-1"), r"\r\z", "")
     counts = F.create_map(*[x for f, cols in LEGACY_HEADERS.items() for x in (F.lit(f), F.lit(len(cols)))])
     split = lines.select("line_id", "file", text.alias("text")).where(F.col("text") != "").select(
         "line_id", "file", F.split(F.col("text"), "::", -1).alias("fields"))
@@ -55,9 +57,7 @@ def write_legacy_csv(fields: DataFrame, out_dir: str) -> None:
 def read_legacy_csv(spark: SparkSession, path: str, file: str) -> DataFrame:
     """Read a converted CSV back as strings, exactly as written."""
     schema = ", ".join(f"`{c}` string" for c in LEGACY_HEADERS[file])
-    opts = dict(CSV_OPTIONS)
-    opts.pop("emptyValue")
-    return spark.read.schema(schema).options(**opts).csv(path)
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
 def read_dat_file(spark: SparkSession, path: str, file: str) -> DataFrame:

@@ -21,10 +21,8 @@ from pyspark.sql import functions as F
 from cinerank.operators.factors import FactorModel
 from cinerank.sources.tables import RATING_EVENTS
 
-# Users of one micro-batch are scored in this many blocks (one task each).
-STREAM_QUERY_BLOCKS = 8
-
 PAYLOAD_SCHEMA = "user_id long, movie_id long, rating double, timestamp long"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def read_event_files(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -33,26 +31,29 @@ def read_event_files(spark: SparkSession, folder: str, files_per_batch: int = 1)
             .parquet(folder))
 
 
-def parse_events(events: DataFrame) -> DataFrame:
-    """Parse each payload as one JSON object with a fixed schema.
+def parse_events_with_arrival(events: DataFrame) -> DataFrame:
+    """Parse each payload as one JSON object with a fixed schema; keep the line's file and arrival time.
 
-    A field that is missing, null or of another JSON type is null; lines that
-    are not a JSON object, and lines without a user, give no row.
+    A field that is missing, null or of another JSON type is null. The payload is
+    read as the only element of a list, so lines with anything beside one complete
+    object, and lines without a user, give no row.
     """
-    parsed = events.select("line_id", "file_name", F.from_json("payload", PAYLOAD_SCHEMA).alias("j"),
-                           F.json_object_keys("payload").alias("_keys"))
-    return (parsed.where(F.col("_keys").isNotNull() & F.col("j.user_id").isNotNull())
-            .select("line_id", "file_name", F.col("j.user_id").alias("user_id"),
-                    F.col("j.movie_id").alias("movie_id"), F.col("j.rating").alias("rating"),
+    listed = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), f"array<struct<{_fields(PAYLOAD_SCHEMA)}>>", STRICT_JSON)
+    return (events.select("line_id", "file_name", "arrived_at", listed.alias("j"))
+            .where((F.size("j") == 1) & F.col("j")[0]["user_id"].isNotNull())
+            .select("line_id", "file_name", "arrived_at", F.col("j")[0].alias("j"))
+            .select("line_id", "file_name", "arrived_at", "j.user_id", "j.movie_id", "j.rating",
                     F.col("j.timestamp").alias("ts")))
 
 
-def parse_events_with_arrival(events: DataFrame) -> DataFrame:
-    """``parse_events`` plus each line's file arrival time."""
-    parsed = events.select("line_id", "file_name", "arrived_at", F.from_json("payload", PAYLOAD_SCHEMA).alias("j"),
-                           F.json_object_keys("payload").alias("_keys"))
-    return (parsed.where(F.col("_keys").isNotNull() & F.col("j.user_id").isNotNull())
-            .select("line_id", "file_name", "arrived_at", F.col("j.user_id").alias("user_id")))
+def _fields(schema: str) -> str:
+    """A column list in the form that a struct type takes."""
+    return ", ".join(": ".join(field.split()) for field in schema.split(","))
+
+
+def parse_events(events: DataFrame) -> DataFrame:
+    """``parse_events_with_arrival`` without the arrival time."""
+    return parse_events_with_arrival(events).drop("arrived_at")
 
 
 def active_users(parsed: DataFrame) -> DataFrame:
@@ -183,7 +184,7 @@ def stream_score_active_users(spark: SparkSession, folder: str, model_path: str,
     fm = FactorModel.load(spark, model_path)
 
     def score(batch: DataFrame) -> DataFrame:
-        return _nested(fm.recommend(batch.select("user_id"), k, query_blocks=STREAM_QUERY_BLOCKS), ["user_id"])
+        return _nested(fm.recommend(batch.select("user_id"), k), ["user_id"])
 
     run_to_end(active_users(parse_events(read_event_files(spark, folder, files_per_batch))),
                batch_writer(out_path, score), checkpoint)
@@ -197,7 +198,7 @@ def stream_score_per_batch(spark: SparkSession, folder: str, model_path: str, ou
 
     def score(batch: DataFrame) -> DataFrame:
         users = per_batch_users(batch)
-        recs = _nested(fm.recommend(users.select("user_id"), k, query_blocks=STREAM_QUERY_BLOCKS), ["user_id"])
+        recs = _nested(fm.recommend(users.select("user_id"), k), ["user_id"])
         return users.join(recs, "user_id").select("file_name", "user_id", "recommendations")
 
     run_to_end(parse_events(read_event_files(spark, folder, files_per_batch)), batch_writer(out_path, score),

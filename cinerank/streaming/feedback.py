@@ -7,11 +7,9 @@ over the whole log.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from cinerank.operators.feedback import STATE_COLUMNS, merge_feedback
-from cinerank.session import materialize
 from cinerank.sources.tables import FEEDBACK
 from cinerank.streaming.events import run_to_end
 
@@ -22,33 +20,50 @@ def read_feedback_files(spark: SparkSession, folder: str, files_per_batch: int =
     return spark.readStream.schema(FEEDBACK).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def _load_state(spark: SparkSession, state_path: str) -> DataFrame:
-    try:
-        return spark.read.parquet(state_path).select(*STATE_COLUMNS)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return spark.createDataFrame([], STATE_SCHEMA)
-        raise
+def _complete_versions(spark: SparkSession, state_path: str) -> list[int]:
+    """Batch ids whose state was written to the end, from the markers that Spark leaves last."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    top = hadoop.Path(state_path)
+    files = top.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(top):
+        return []
+    names = [entry.getPath().getName() for entry in files.listStatus(top)]
+    return sorted(int(n.removeprefix("version=")) for n in names
+                  if n.startswith("version=") and files.exists(hadoop.Path(f"{state_path}/{n}/_SUCCESS")))
+
+
+def read_state(spark: SparkSession, state_path: str, before: int | None = None) -> DataFrame:
+    """The latest complete state, or the latest one from before batch ``before``.
+
+    Only the first batch may find none; later a missing state is an error, not an
+    empty table.
+    """
+    versions = [v for v in _complete_versions(spark, state_path) if before is None or v < before]
+    if versions:
+        return spark.read.parquet(f"{state_path}/version={versions[-1]}").select(*STATE_COLUMNS)
+    if before:
+        raise RuntimeError(f"no complete feedback state before batch {before} in {state_path}")
+    return spark.createDataFrame([], STATE_SCHEMA)
 
 
 def state_updater(spark: SparkSession, state_path: str):
-    """foreachBatch function merging a batch of log rows into the table at ``state_path``.
+    """foreachBatch function merging a batch of log rows into the state at ``state_path``.
 
-    The merged state is checkpointed to the shared folder before the table is
-    overwritten, so the write never reads the files it replaces.
+    Every batch writes a new version from the one before it, so a batch that broke
+    off is simply done again. Versions that this run wrote and no longer needs are removed.
     """
+    written: list[int] = []
+
     def update(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if batch.isEmpty():
-                return
-            merged = materialize(merge_feedback(_load_state(spark, state_path), batch))
-            merged.write.mode("overwrite").parquet(state_path)
-        finally:
-            batch.unpersist()
+        merged = merge_feedback(read_state(spark, state_path, before=batch_id), batch)
+        merged.write.mode("overwrite").parquet(f"{state_path}/version={batch_id}")
+        written.append(batch_id)
+        while len(written) > 2:
+            old = spark._jvm.org.apache.hadoop.fs.Path(f"{state_path}/version={written.pop(0)}")
+            old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
     return update
 
 
 def stream_feedback_state(spark: SparkSession, folder: str, state_path: str, checkpoint: str) -> DataFrame:
     run_to_end(read_feedback_files(spark, folder), state_updater(spark, state_path), checkpoint)
-    return _load_state(spark, state_path)
+    return read_state(spark, state_path)

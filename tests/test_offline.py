@@ -17,7 +17,7 @@ def parts(spark):
     r = fixtures.ratings(spark)
     cat = catalog.build_catalog(fixtures.movies(spark), r)
     elig = splits.eligible_users(r, min_history=1)
-    split = splits.leave_last_out(r, elig)
+    split = splits.leave_last_out(r, min_history=1)
     return r, cat, elig, split
 
 
@@ -116,3 +116,8 @@ def test_lift_and_headline(spark):
     assert lift["coverage"] == pytest.approx(-50.0)
     head = offline.headline(summary).first()
     assert head["hit_rate_spread"] == pytest.approx(0.2) and head["best_coverage"] == pytest.approx(0.5)
+
+
+def test_headline_without_users_is_null(spark):
+    summary = spark.createDataFrame([("a", None, None, 0.0)], "model string, hit_rate double, mrr double, coverage double")
+    assert all(v is None for v in offline.headline(summary).first())

@@ -7,6 +7,7 @@ import contextlib
 import io
 import re
 
+from cinerank.operators import splits
 from cinerank.plans import browse_jobs, catalog_jobs, offline_jobs
 
 
@@ -42,3 +43,20 @@ def test_popular_lists_join_the_catalog_by_broadcast(spark, sf01):
     c = offline_jobs.Comparison(spark, sf01)
     text = plan(popular_recommendations(c.popularity, c.history, c.eligible, 20))
     assert "BroadcastHashJoin" in text and "CartesianProduct" not in text
+
+
+def test_facets_need_no_ratings(spark, sf001, tmp_path):
+    spark.read.parquet(f"{sf001}/movies.parquet").write.parquet(str(tmp_path / "movies.parquet"))
+    facets = catalog_jobs.catalog_facets(spark, str(tmp_path)).collect()
+    assert facets == catalog_jobs.catalog_facets(spark, sf001).collect() and facets[0]["genres"]
+
+
+def test_holdout_joins_ratings_once(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ratings = spark.range(100).selectExpr("id % 5 AS user_id", "id AS movie_id", "id AS ts", "4.0D AS rating")
+        plan = splits.leave_last_out(ratings)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("Join") == 1 and "Aggregate" not in plan

@@ -59,3 +59,14 @@ def test_legacy_lines_split_and_round_trip(spark, tmp_path):
     rat = read_legacy_csv(spark, str(tmp_path / "ratings.csv"), "ratings.dat").collect()
     assert sorted(tuple(r) for r in rat) == [(" 1 ", " 2 ", "3.7", "9"), ("1", "2", "3", "4")]
     assert os.path.isdir(tmp_path / "users.csv")
+
+
+def test_legacy_csv_returns_the_same_strings(spark, tmp_path):
+    # Made-up lines with empty fields, inner line breaks, quotes and repeated carriage returns.
+    lines = ["1::::Drama", "2::a\rb::", '3::say "x", y::Comedy\r\r', "4:: pad ::x\r"]
+    raw = spark.createDataFrame([(i, "movies.dat", line.encode("latin-1")) for i, line in enumerate(lines)],
+                                "line_id long, file string, line binary")
+    fields = split_legacy_lines(raw)
+    write_legacy_csv(fields, str(tmp_path))
+    back = read_legacy_csv(spark, f"{tmp_path}/movies.csv", "movies.dat").collect()
+    assert sorted(tuple(r) for r in back) == [("1", "", "Drama"), ("2", "a\rb", ""), ("3", 'say "x", y', "Comedy\r"), ("4", " pad ", "x")]

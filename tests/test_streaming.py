@@ -92,10 +92,36 @@ def test_feedback_stream_equals_rebuild(spark, tmp_path):
     # replaying the last chunk through the merge leaves the state unchanged
     update = fb.state_updater(spark, os.path.join(folder, "state"))
     update(spark.createDataFrame([(s, u, m, a, T0) for s, u, m, a in rows[6:]], FEEDBACK), 99)
-    again = spark.read.parquet(os.path.join(folder, "state"))
+    again = fb.read_state(spark, os.path.join(folder, "state"))
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in want.collect())
 
 
+def test_feedback_state_survives_a_broken_write(spark, tmp_path):
+    state = str(tmp_path / "state")
+    slices = [spark.createDataFrame([(s, 1, m, a, T0)], FEEDBACK) for s, m, a in [(1, 10, "like"), (2, 11, "dislike"), (3, 12, "like")]]
+    update = fb.state_updater(spark, state)
+    for i, part in enumerate(slices):
+        update(part, i)
+    # As after a crash in the middle of batch 2: files, but no marker of a finished write.
+    os.remove(os.path.join(state, "version=2", "_SUCCESS"))
+    assert sorted(r["movie_id"] for r in fb.read_state(spark, state).collect()) == [10, 11]
+    fb.state_updater(spark, state)(slices[2], 2)
+    assert sorted(r["movie_id"] for r in fb.read_state(spark, state).collect()) == [10, 11, 12]
+    with pytest.raises(RuntimeError, match="no complete feedback state"):
+        fb.state_updater(spark, str(tmp_path / "lost"))(slices[2], 2)
+
+
+def test_only_one_complete_json_object_gives_a_row(spark):
+    # Made-up lines: one good event, then broken or foreign ones.
+    good = '{"user_id": 1, "movie_id": 2, "rating": 4.0, "timestamp": 5}'
+    lines = [good, good + " garbage", good + good, good + "," + good, good.replace('"', "'"), "[" + good + "]", "", "null", "7",
+             '{"user_id": 3, "rating": "NaN"}', '{"movie_id": 2}']
+    events = spark.createDataFrame([(i, "f", i, T0, line) for i, line in enumerate(lines)], RATING_EVENTS)
+    rows = {r["line_id"]: r for r in ev.parse_events(events).collect()}
+    assert set(rows) == {0, 9}
+    assert (rows[0]["movie_id"], rows[0]["rating"], rows[0]["ts"]) == (2, 4.0, 5) and rows[9]["rating"] is None
+
+
 @pytest.mark.parametrize("per_batch", [False, True])
 def test_scoring_streams_skip_unknown_users(spark, tmp_path, per_batch):
     from cinerank.operators.factors import fit_als
