@@ -7,6 +7,7 @@ import os
 import pytest
 
 from cinerank.operators.clean import clean_movies, clean_ratings
+from cinerank.plans import csv_jobs
 from cinerank.plans.catalog_jobs import clean_tags_file
 from cinerank.sources.legacy import read_legacy_csv, split_legacy_lines, write_legacy_csv
 from tests import fixtures
@@ -70,3 +71,35 @@ def test_legacy_csv_returns_the_same_strings(spark, tmp_path):
     write_legacy_csv(fields, str(tmp_path))
     back = read_legacy_csv(spark, f"{tmp_path}/movies.csv", "movies.dat").collect()
     assert sorted(tuple(r) for r in back) == [("1", "", "Drama"), ("2", "a\rb", ""), ("3", 'say "x", y', "Comedy\r"), ("4", " pad ", "x")]
+
+
+def test_csv_tables_by_header_name(spark, tmp_path):
+    # Made-up rows: other column order, numbers with spaces, bad numbers, empty fields, an inner line break.
+    (tmp_path / "ratings.csv").write_text("movieId,userId,timestamp,rating\n 10 ,1,5,4.5\n11,1,6.0,4\n12,x,7,3\n13,1,8,NaN\n14,2,9,.5\n")
+    (tmp_path / "movies.csv").write_text('movieId,title,genres\n1,"Say ""x"", y\nz (1999)",\n2,,Drama\n3, pad ,"A|B"\n')
+    rows = csv_jobs.prepare_from_csv(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    ratings = sorted((r["user_id"], r["movie_id"], r["rating"], r["ts"]) for r in rows if r["source"] == "ratings")
+    assert ratings == [(1, 10, 4.5, 5), (2, 14, 0.5, 9)]
+    movies = sorted((r["movie_id"], r["title"], r["genres"]) for r in rows if r["source"] == "movies")
+    assert movies == [(1, 'Say "x", y\nz (1999)', None), (3, " pad ", "A|B")]
+    assert not [r for r in rows if r["source"] == "tags"]
+    (tmp_path / "tags.csv").write_text("userId,movieId,tag,timestamp\n1,10,fun,5\n1,10,fun,5\n1,10,,5\n")
+    again = csv_jobs.prepare_from_csv(spark, str(tmp_path), str(tmp_path / "out"))
+    assert again.where("source = 'tags'").count() == 2
+
+
+def test_audience_lists_match_a_plain_count(spark, sf01):
+    rows = csv_jobs.audience_top_lists(spark, sf01).toPandas()
+    kept = {name: [f["fields"] for f in split_legacy_lines(spark.read.parquet(f"{sf01}/legacy_lines.parquet"))
+                   .where(f"file = '{name}.dat'").select("fields").collect()] for name in ("users", "ratings")}
+    first = rows.iloc[0]
+    group = {f[0].strip() for f in kept["users"] if f[1] == first["gender"] and f[2].strip() == str(first["age"])}
+    best = {}
+    for user, movie, rating, ts in kept["ratings"]:
+        if user.strip() in group and movie.strip() == str(first["movie_id"]) and rating.strip() and ts.strip():
+            key = (user.strip(), ts.strip())
+            best[key] = max(best.get(key, 0), float(rating))
+    assert len(best) == first["rating_count"] and abs(sum(best.values()) / len(best) - first["avg_rating"]) < 1e-9
+    for _, part in rows.groupby(["gender", "age"]):
+        assert part["rank"].tolist() == list(range(1, len(part) + 1)) and len(part) <= 10
+        assert part["weighted_score"].round(9).is_monotonic_decreasing
