@@ -11,21 +11,29 @@ computed block against block with NumPy inside ``mapInPandas``.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.functions.stopwords import ENGLISH_STOP_WORDS
 from cinerank.operators.ranking import global_position, top_k_per_group
+from cinerank.session import materialize
 
 NEIGHBORS = 299
 NEIGHBOR_DECIMALS = 6
 
+# Search for the leading singular directions.
+SPARE_DIRECTIONS = 32
+SETTLED = 1e-10  # residual relative to the largest value
+MAX_FILTERS = 100
+MAX_DEGREE = 10
+MAX_GROWTH = 1e9
+ROWS_AT_ONCE = 256
+TERMS_PER_SUM = 512
+
 
 def lexical_document(title, genres):
     """Title without a final ``(YYYY)`` (only when nothing follows it), a space, spaced genres."""
@@ -106,87 +114,95 @@ def latent_dimension(vocabulary: int) -> int:
     return 128 if vocabulary > 128 else max(16, vocabulary - 1)
 
 
-def gramian_entries(weights: DataFrame) -> DataFrame:
-    """Upper-triangle entries of X^T X as (term_a, term_b, g), summed across the cluster.
-
-    Rows of X are movies, so the self-join is on movie_id and each movie
-    contributes only its own term pairs; a frequent term never makes a hot key.
-    """
-    a = weights.select("movie_id", F.col("term").alias("term_a"), F.col("weight").alias("wa"))
-    b = weights.select("movie_id", F.col("term").alias("term_b"), F.col("weight").alias("wb"))
-    return (a.join(b, "movie_id").where(F.col("term_a") <= F.col("term_b"))
-            .groupBy("term_a", "term_b").agg(F.sum(F.col("wa") * F.col("wb")).alias("g")))
-
-
-def right_singular_vectors(weights: DataFrame, k: int) -> tuple[list[str], np.ndarray]:
-    """Vocabulary (sorted) and the top-``k`` right singular vectors of X (V x k).
-
-    The Gramian is vocabulary x vocabulary, bounded by the fixed-size catalog's
-    terms; its symmetric eigendecomposition is exact and deterministic.
-    Components with singular value below 1e-9 of the largest are dropped, so k
-    never exceeds the rank of X.
-    """
-    # The entries arrive as Arrow columns and fill the matrix by vectorized
-    # indexing, so no Python object is built per entry.
-    entries = gramian_entries(weights).toArrow()
-    term_a = entries.column("term_a").combine_chunks()
-    term_b = entries.column("term_b").combine_chunks()
-    # Arrow sorts strings by their UTF-8 bytes, which is code-point order.
-    terms = pc.unique(pa.concat_arrays([term_a, term_b]))
-    terms = terms.take(pc.sort_indices(terms))
-    vocab = terms.to_pylist()
-    if not vocab:
-        return vocab, np.zeros((0, 0))
-    i = pc.index_in(term_a, value_set=terms).to_numpy()
-    j = pc.index_in(term_b, value_set=terms).to_numpy()
-    g = entries.column("g").to_numpy()
-    gram = np.zeros((len(vocab), len(vocab)))
-    gram[i, j] = g
-    gram[j, i] = g
-    evals, evecs = np.linalg.eigh(gram)
-    order = np.argsort(-evals, kind="stable")
-    s = np.sqrt(np.clip(evals[order], 0.0, None))
-    if s[0] <= 0:
-        return vocab, evecs[:, :0]
-    keep = min(k, int(np.sum(s > s[0] * 1e-9)))
-    return vocab, evecs[:, order[:keep]]
-
-
-# Largest vocabulary whose Gramian (V x V doubles) is decomposed on the driver;
-# above it MLlib's distributed ARPACK solver finds the singular vectors.
-MAX_LOCAL_GRAMIAN = 8000
-
-
-def distributed_singular_vectors(weights: DataFrame, k: int) -> tuple[list[str], np.ndarray]:
-    """Top-``k`` right singular vectors via ``RowMatrix.computeSVD`` (ARPACK), for
-    vocabularies too large for a driver-side Gramian. Only V x k values return."""
-    from pyspark.mllib.linalg import Vectors as MLVectors
-    from pyspark.mllib.linalg.distributed import RowMatrix
-
+def term_rows(weights: DataFrame) -> tuple[DataFrame, int]:
+    """The lexical matrix as sparse rows (movie_id, cols, ws) with numbered terms, and its number of terms."""
     terms = global_position(weights.select("term").distinct(), [F.col("term").asc()], "col")
-    vocab = [r["term"] for r in terms.orderBy("col").select("term").collect()]
-    size = len(vocab)
+    # One list of (col, weight) pairs, split into fields, keeps the pairs aligned.
     rows = (weights.join(terms, "term").groupBy("movie_id")
-            .agg(F.collect_list(F.struct("col", "weight")).alias("p")).select("p"))
-    vecs = rows.rdd.map(lambda r: MLVectors.sparse(
-        size, sorted((int(e["col"]), float(e["weight"])) for e in r["p"])))
-    svd = RowMatrix(vecs).computeSVD(min(k, size), computeU=False)
-    s = np.asarray(svd.s.toArray())
-    basis = svd.V.toArray()
-    if s.size == 0 or s[0] <= 0:
-        return vocab, basis[:, :0]
-    return vocab, basis[:, :int(np.sum(s > s[0] * 1e-9))]
+            .agg(F.collect_list(F.struct(F.col("col").cast("int").alias("col"), "weight")).alias("p"))
+            .select("movie_id", F.col("p.col").alias("cols"), F.col("p.weight").alias("ws")))
+    return materialize(rows), terms.count()
 
 
-def _project(vocab: list[str], basis: np.ndarray):
-    index = {t: i for i, t in enumerate(vocab)}
+def gramian_times(rows: DataFrame, block: np.ndarray) -> np.ndarray:
+    """``X^T X block`` in one pass over the rows of X; X^T X itself is never built.
 
+    Tasks add up their rows' share, and the shares are summed in the cluster a few
+    hundred terms at a time, so the driver receives one matrix the size of ``block``.
+    """
+    width = block.shape[1]
+
+    def share(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(block.shape)
+        for batch in batches:
+            for first in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.iloc[first:first + ROWS_AT_ONCE]
+                used, place = np.unique(np.concatenate(part["cols"].to_numpy()), return_inverse=True)
+                x = np.zeros((len(part), len(used)))
+                x[np.repeat(np.arange(len(part)), part["cols"].map(len)), place] = np.concatenate(part["ws"].to_numpy())
+                total[used] += x.T @ (x @ block[used])
+        if total.any():
+            starts = range(0, len(total), TERMS_PER_SUM)
+            yield pd.DataFrame({"start": starts, "total": [total[i:i + TERMS_PER_SUM].tobytes() for i in starts]})
+
+    def add(shares: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(t) for t in shares["total"])
+        return pd.DataFrame({"start": shares["start"].iloc[:1], "total": [total.tobytes()]})
+
+    schema = "start long, total binary"
+    out = np.zeros(block.shape)
+    for row in rows.mapInPandas(share, schema).groupBy("start").applyInPandas(add, schema).collect():
+        out[row["start"]:row["start"] + TERMS_PER_SUM] = np.frombuffer(row["total"]).reshape(-1, width)
+    return out
+
+
+def leading_directions(multiply: Callable[[np.ndarray], np.ndarray], size: int, k: int) -> np.ndarray:
+    """The top ``k`` eigenvectors of a positive semi-definite matrix known only by its products.
+
+    A block of all wanted directions and as many spare ones is multiplied again and
+    again. Chebyshev polynomials of the matrix damp everything below the block's
+    smallest value, so the wanted directions stand out after few products; those
+    that have settled leave the block. A block as wide as the matrix settles at once.
+    Fewer than ``k`` directions come back when the matrix has a lower rank.
+    """
+    width = min(size, 2 * k + SPARE_DIRECTIONS)
+    block = np.eye(size)
+    if width < size:
+        block = np.linalg.qr(np.random.default_rng(0).standard_normal((size, width)))[0]
+    settled, values = np.zeros((size, 0)), np.zeros(0)
+    for _ in range(MAX_FILTERS):
+        image = multiply(block)
+        found, turn = np.linalg.eigh(block.T @ image)
+        found, turn = found[::-1], turn[:, ::-1]
+        block, image = block @ turn, image @ turn
+        largest = max([found[0], *values[:1]])
+        exact = np.linalg.norm(image - block * found, axis=0) <= SETTLED * largest
+        good = size if width == size else int(np.argmin(np.append(exact, False)))
+        settled, values = np.hstack((settled, block[:, :good])), np.append(values, found[:good])
+        if len(values) >= min(k, size):
+            return settled[:, :k][:, values[:k] > largest * size * np.finfo(float).eps]
+        block, image, found = block[:, good:], image[:, good:], found[good:]
+
+        # The filter: values up to 2 * half stay small, larger ones grow with the degree.
+        half = max(found[-1], largest * 1e-15) / 2
+        growth = np.arccosh(max(found[0] / half - 1, 1 + 1e-9))
+        degree = int(np.clip(np.log(MAX_GROWTH) / growth, 1, MAX_DEGREE))
+        before, block = block, image / half - block
+        for _ in range(degree - 1):
+            before, block = block, 2 * (multiply(block) / half - block) - before
+            block -= settled @ (settled.T @ block)
+        for _ in range(2):
+            block -= settled @ (settled.T @ block)
+            block = np.linalg.qr(block / np.linalg.norm(block, axis=0))[0]
+    raise RuntimeError(f"the leading {k} directions did not settle")
+
+
+def _project(basis: np.ndarray):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
-            for terms, ws in zip(pdf["terms"], pdf["ws"]):
-                rows = [index[t] for t in terms]
-                x = np.asarray(ws, dtype=np.float64) @ basis[rows, :]
+            for cols, ws in zip(pdf["cols"], pdf["ws"]):
+                x = np.asarray(ws, dtype=np.float64) @ basis[cols, :]
                 norm = float(np.sqrt(x @ x))
                 out.append((x / norm if norm > 0 else x).tolist())
             yield pd.DataFrame({"movie_id": pdf["movie_id"], "latent": out})
@@ -196,28 +212,17 @@ def _project(vocab: list[str], basis: np.ndarray):
 def lsa_vectors(weights: DataFrame, movies: DataFrame, k: int | None = None) -> DataFrame:
     """Unit-length LSA vectors per clean movie (zeros for movies without terms).
 
-    X^T X is summed with a Spark join and aggregate; only its vocabulary x
-    vocabulary entries reach the driver, which keeps the top right singular
-    vectors (no centering). Each movie's row is then projected in
-    ``mapInPandas`` with the basis shipped to the tasks, and scaled to unit length.
+    The top right singular vectors (no centering) come from ``leading_directions``
+    with one Spark pass per product, whatever the size of the vocabulary. Each
+    movie's row is then projected on them and scaled to unit length.
     """
-    v_size = weights.select("term").distinct().count()
-    want = k or latent_dimension(v_size)
-    if v_size > MAX_LOCAL_GRAMIAN:
-        vocab, basis = distributed_singular_vectors(weights, min(want, v_size))
-    else:
-        vocab, basis = right_singular_vectors(weights, min(want, max(v_size, 1)))
-    dims = basis.shape[1] if basis.size else 0
-    # One list of (term, weight) pairs, split into fields, keeps the pairs aligned.
-    rows = (weights.groupBy("movie_id").agg(F.collect_list(F.struct("term", "weight")).alias("p"))
-            .select("movie_id", F.col("p.term").alias("terms"), F.col("p.weight").alias("ws")))
-    if dims:
-        projected = rows.mapInPandas(_project(vocab, basis), "movie_id long, latent array<double>")
-    else:
-        projected = rows.select("movie_id", F.array().cast("array<double>").alias("latent"))
-    zeros = F.array_repeat(F.lit(0.0), dims) if dims else F.array().cast("array<double>")
+    rows, size = term_rows(weights)
+    if size == 0:
+        return movies.select("movie_id", F.array().cast("array<double>").alias("latent"))
+    basis = leading_directions(lambda block: gramian_times(rows, block), size, min(k or latent_dimension(size), size))
+    projected = rows.mapInPandas(_project(basis), "movie_id long, latent array<double>")
     return movies.select("movie_id").join(projected, "movie_id", "left").select(
-        "movie_id", F.coalesce(F.col("latent"), zeros).alias("latent"))
+        "movie_id", F.coalesce(F.col("latent"), F.array_repeat(F.lit(0.0), basis.shape[1])).alias("latent"))
 
 
 # ---- blocked dense top-k --------------------------------------------------------

@@ -109,14 +109,31 @@ def test_lsa_dot_products_match_numpy_svd(spark):
     assert np.allclose(got @ got.T, proj @ proj.T, atol=1e-6)
 
 
-def test_distributed_solver_agrees_with_gramian(spark):
-    mv = fixtures.movies(spark, TEXT_ROWS)
-    w = similarity.lexical_tfidf(mv, min_df=1, stop_words=())
-    vocab_a, a = similarity.right_singular_vectors(w, 3)
-    vocab_b, b = similarity.distributed_singular_vectors(w, 3)
-    assert vocab_a == vocab_b
-    # same subspace: projections onto either basis agree
-    assert np.allclose(a @ a.T, b @ b.T, atol=1e-6)
+def test_leading_directions_match_full_decomposition():
+    rng = np.random.default_rng(3)
+    x = rng.random((300, 200)) * (rng.random((300, 200)) < 0.1)
+    x[:, :20] = x[:, 20:40]  # repeated columns lower the rank
+    products = []
+
+    def multiply(block):
+        products.append(block.shape[1])
+        return x.T @ (x @ block)
+
+    vt = np.linalg.svd(x)[2]
+    for k in (5, 40):  # a narrow block that has to be filtered
+        basis = similarity.leading_directions(multiply, 200, k)
+        assert np.allclose(basis @ basis.T, vt[:k].T @ vt[:k], atol=1e-7)
+    assert max(products) < 200
+    assert similarity.leading_directions(multiply, 200, 190).shape == (200, 180)  # no more than the rank
+
+
+def test_gramian_product_adds_up_all_rows(spark):
+    w = similarity.lexical_tfidf(fixtures.movies(spark, TEXT_ROWS), min_df=1, stop_words=())
+    rows, size = similarity.term_rows(w)
+    x = dense([(r["movie_id"], r["term"], r["weight"]) for r in w.collect()], [m for m, _, _ in TEXT_ROWS])
+    block = np.random.default_rng(1).random((size, 3))
+    assert np.allclose(similarity.gramian_times(rows.repartition(3), block), x.T @ (x @ block))
+    assert similarity.lsa_vectors(w.limit(0), fixtures.movies(spark, TEXT_ROWS)).first()["latent"] == []
 
 
 def test_latent_dimension_rule():
