@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.functions.titles import (
@@ -104,6 +104,19 @@ def build_catalog(movies: DataFrame, ratings: DataFrame, quantile: float = VOTE_
     )
 
 
+def passes_filters(genres: Column, year_min: Column, year_max: Column, min_avg: Column, min_votes: Column) -> Column:
+    """Browsing filter on a catalog row.
+
+    A movie passes when it has any listed genre (whole entries, case-sensitive; an
+    empty list means any), its year lies within the inclusive bounds (null: open) or
+    is unknown, and it meets both minimums.
+    """
+    year = F.col("year")
+    return ((F.col("avg_rating") >= min_avg) & (F.col("rating_count") >= min_votes)
+            & ((F.size(genres) == 0) | F.arrays_overlap(F.col("genre_list"), genres))
+            & (year.isNull() | ((year >= F.coalesce(year_min, year)) & (year <= F.coalesce(year_max, year)))))
+
+
 def filter_catalog(
     catalog: DataFrame,
     genres: Sequence[str] = (),
@@ -112,22 +125,10 @@ def filter_catalog(
     min_avg: float = DEFAULT_MIN_AVG,
     min_votes: int = DEFAULT_MIN_VOTES,
 ) -> DataFrame:
-    """Browsing filter.
-
-    A movie passes when it has any listed genre (whole entries, case-sensitive;
-    no genres means any), its year lies within the inclusive bounds or is
-    unknown, and it meets both minimums.
-    """
-    cond = (F.col("avg_rating") >= F.lit(min_avg)) & (F.col("rating_count") >= F.lit(min_votes))
-    if genres:
-        wanted = F.array(*[F.lit(g) for g in genres])
-        cond = cond & F.arrays_overlap(F.col("genre_list"), wanted)
-    year = F.col("year")
-    if year_min is not None:
-        cond = cond & (year.isNull() | (year >= F.lit(year_min)))
-    if year_max is not None:
-        cond = cond & (year.isNull() | (year <= F.lit(year_max)))
-    return catalog.where(cond)
+    """The catalog movies that pass one set of browsing filters (see ``passes_filters``)."""
+    wanted = F.array(*map(F.lit, genres)).cast("array<string>")
+    return catalog.where(passes_filters(wanted, F.lit(year_min).cast("int"), F.lit(year_max).cast("int"),
+                                        F.lit(min_avg), F.lit(min_votes)))
 
 
 def default_candidates(catalog: DataFrame) -> DataFrame:
@@ -135,24 +136,32 @@ def default_candidates(catalog: DataFrame) -> DataFrame:
     return filter_catalog(catalog)
 
 
+def strategy_scores(fewest: Column, most: Column, weights: tuple[float, float, float] = BLEND_WEIGHTS) -> dict[str, Column]:
+    """Score of a catalog row under each strategy, given the range of vote counts among the movies it competes with."""
+    w1, w2, w3 = weights
+    votes = (F.col("rating_count") - fewest) / (most - fewest + F.lit(1e-9))
+    return {"weighted": F.col("weighted_score"), "average": F.col("avg_rating"),
+            "votes": F.col("rating_count").cast("double"),
+            "blend": F.lit(w1) * F.col("weighted_score") + F.lit(w2) * F.col("avg_rating") + F.lit(w3) * votes}
+
+
 def rank_strategies(filtered: DataFrame, weights: tuple[float, float, float] = BLEND_WEIGHTS) -> DataFrame:
     """Scores of the filtered catalog under the four ranking strategies.
 
     The blend's vote normalization uses the smallest and largest vote counts of
     the filtered movies only; the weights are not normalized.
     """
-    w1, w2, w3 = weights
     bounds = filtered.agg(F.min("rating_count").alias("_vmin"), F.max("rating_count").alias("_vmax"))
-    vote_norm = (F.col("rating_count") - F.col("_vmin")) / (F.col("_vmax") - F.col("_vmin") + F.lit(1e-9))
+    scores = strategy_scores(F.col("_vmin"), F.col("_vmax"), weights)
     return filtered.crossJoin(F.broadcast(bounds)).select(
-        "movie_id",
-        F.col("weighted_score").alias("score_weighted"),
-        F.col("avg_rating").alias("score_average"),
-        F.col("rating_count").cast("double").alias("score_votes"),
-        (F.lit(w1) * F.col("weighted_score") + F.lit(w2) * F.col("avg_rating") + F.lit(w3) * vote_norm)
-        .alias("score_blend"),
-        "avg_rating",
-    )
+        "movie_id", *(score.alias(f"score_{name}") for name, score in scores.items()), "avg_rating")
+
+
+def score_by_strategy(passing: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``rank_score`` by each row's ``strategy``; rows of equal ``keys`` compete with each other."""
+    together = Window.partitionBy(*keys)
+    scores = strategy_scores(F.min("rating_count").over(together), F.max("rating_count").over(together))
+    return passing.withColumn("rank_score", F.coalesce(*(F.when(F.col("strategy") == s, c) for s, c in scores.items())))
 
 
 def strategy_top_lists(strategies: DataFrame, n: int = 10) -> DataFrame:
