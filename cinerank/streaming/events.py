@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,12 +37,17 @@ def parse_events_with_arrival(events: DataFrame) -> DataFrame:
     read as the only element of a list, so lines with anything beside one complete
     object, and lines without a user, give no row.
     """
+    return parse_payloads(events.select("line_id", "file_name", "arrived_at", "payload"))
+
+
+def parse_payloads(lines: DataFrame) -> DataFrame:
+    """Replace the column ``payload`` by the fields of the event it holds; other columns stay."""
+    others = [c for c in lines.columns if c != "payload"]
     listed = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), f"array<struct<{_fields(PAYLOAD_SCHEMA)}>>", STRICT_JSON)
-    return (events.select("line_id", "file_name", "arrived_at", listed.alias("j"))
+    return (lines.select(*others, listed.alias("j"))
             .where((F.size("j") == 1) & F.col("j")[0]["user_id"].isNotNull())
-            .select("line_id", "file_name", "arrived_at", F.col("j")[0].alias("j"))
-            .select("line_id", "file_name", "arrived_at", "j.user_id", "j.movie_id", "j.rating",
-                    F.col("j.timestamp").alias("ts")))
+            .select(*others, F.col("j")[0].alias("j"))
+            .select(*others, "j.user_id", "j.movie_id", "j.rating", F.col("j.timestamp").alias("ts")))
 
 
 def _fields(schema: str) -> str:
@@ -57,42 +61,19 @@ def parse_events(events: DataFrame) -> DataFrame:
 
 
 def active_users(parsed: DataFrame) -> DataFrame:
-    """Each user once over the stream's life (state kept in the checkpoint).
+    """Each user once over the stream's life, with the earliest file of the micro-batch that brought it.
 
-    With one file per micro-batch the surviving row comes from the user's first
-    file. State holds one small row per distinct user.
-    """
-    return parsed.select("user_id", F.col("file_name").alias("first_file")).dropDuplicates(["user_id"])
-
-
-def _first_sighting(key, batches, state):
-    """Emit a user once, with its earliest file in this micro-batch, then remember it."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    best = None
-    for pdf in batches:
-        if len(pdf):
-            row = pdf.sort_values(["arrived_at", "file_name"]).iloc[0]
-            if best is None or (row["arrived_at"], row["file_name"]) < (best["arrived_at"], best["file_name"]):
-                best = row
-    if best is not None:
-        state.update((True,))
-        yield pd.DataFrame({"user_id": [key[0]], "first_file": [best["file_name"]]})
-
-
-def active_users_any_batch(parsed: DataFrame) -> DataFrame:
-    """Each user once over the stream's life, attributed to its earliest file even
-    when a micro-batch holds several files.
-
-    Per-user state (one flag) lives in the checkpointed state store; within a
-    batch the user's rows are reduced to the earliest (arrived_at, file_name).
+    State is one small row per user. All rows of a micro-batch carry its start time,
+    so a user is new exactly when its first and last such times are equal; returning
+    users drop out. Needs output mode ``update``. Rows are reduced per user before
+    they are shuffled, and the result does not depend on how many files a batch holds.
     """
-    return (parsed.select("user_id", "file_name", "arrived_at")
-            .groupBy("user_id")
-            .applyInPandasWithState(_first_sighting, "user_id long, first_file string", "seen boolean",
-                                    "append", "NoTimeout"))
+    started = F.current_timestamp()
+    seen = parsed.select("user_id", F.struct("arrived_at", "file_name").alias("file"), started.alias("started"))
+    return (seen.groupBy("user_id")
+            .agg(F.min("file").alias("first"), F.min("started").alias("since"), F.max("started").alias("until"))
+            .where(F.col("since") == F.col("until"))
+            .select("user_id", F.col("first.file_name").alias("first_file")))
 
 
 def batch_writer(out_path: str, transform: Callable[[DataFrame], DataFrame] | None = None,
@@ -142,9 +123,7 @@ def stream_active_users(spark: SparkSession, folder: str, out_path: str, checkpo
                         files_per_batch: int = 1) -> DataFrame:
     """Emit each user once; with several files per micro-batch the earliest file still wins."""
     events = read_event_files(spark, folder, files_per_batch)
-    users = (active_users(parse_events(events)) if files_per_batch == 1
-             else active_users_any_batch(parse_events_with_arrival(events)))
-    run_to_end(users, batch_writer(out_path), checkpoint)
+    run_to_end(active_users(parse_events_with_arrival(events)), batch_writer(out_path), checkpoint, "update")
     return read_batches(spark, out_path, "user_id long, first_file string")
 
 
@@ -186,8 +165,8 @@ def stream_score_active_users(spark: SparkSession, folder: str, model_path: str,
     def score(batch: DataFrame) -> DataFrame:
         return _nested(fm.recommend(batch.select("user_id"), k), ["user_id"])
 
-    run_to_end(active_users(parse_events(read_event_files(spark, folder, files_per_batch))),
-               batch_writer(out_path, score), checkpoint)
+    run_to_end(active_users(parse_events_with_arrival(read_event_files(spark, folder, files_per_batch))),
+               batch_writer(out_path, score), checkpoint, "update")
     return read_batches(spark, out_path, RECS_SCHEMA)
 
 

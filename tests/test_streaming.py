@@ -149,3 +149,24 @@ def test_active_users_with_several_files_per_batch(spark, tmp_path):
                                  os.path.join(folder, "ck"), files_per_batch=2)
     assert sorted((r["user_id"], r["first_file"]) for r in out.collect()) == [(1, "f1"), (2, "f1"), (3, "f2"),
                                                                              (4, "f3")]
+
+
+def test_ratings_table_takes_in_json_line_files(spark, tmp_path):
+    from cinerank.streaming import ratings as rt
+
+    folder, table, checkpoint = tmp_path / "in", str(tmp_path / "ratings"), str(tmp_path / "ck")
+    schema = "user_id long, movie_id long, rating double, ts long"
+    stored = [(1, 1, 3.0, 1), (1, 1, 2.0, 1), (2, 5, 4.0, 9), (None, 1, 1.0, 1)]
+    rt.start_ratings(spark.createDataFrame(stored, schema), table)
+    folder.mkdir()
+    # Made-up lines: a higher rating for a stored key, a new user, and lines that give no rating.
+    (folder / "a.json").write_text("\n".join([ev_json(1, 1, 4.5), ev_json(7), '{"user_id": 8}', "{broken", ""]))
+    first = rt.stream_update_ratings(spark, str(folder), table, checkpoint, files_per_batch=1)
+    want = {(1, 1, 4.5, 1), (2, 5, 4.0, 9), (7, 1, 4.0, 1)}
+    assert {tuple(r) for r in first.collect()} == want and first.count() == 3
+    # The same file dropped again under a new name, and a late lower rating, change nothing.
+    (folder / "b.json").write_text((folder / "a.json").read_text() + ev_json(2, 6, 1.0))
+    second = rt.stream_update_ratings(spark, str(folder), table, checkpoint)
+    assert {tuple(r) for r in second.collect()} == want | {(2, 6, 1.0, 1)}
+    rt.compact_ratings(spark, table, str(tmp_path / "compact"))
+    assert sorted(rt.current_ratings(spark, str(tmp_path / "compact")).collect()) == sorted(second.collect())
