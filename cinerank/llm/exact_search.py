@@ -1,9 +1,9 @@
 """Exact top-k by inner product: a KD-tree per shard of rows, searched best box first.
 
-Each shard splits its rows at medians and keeps the tight bounding box of every
-leaf. A box bounds the inner product of any query with the rows inside it, so a
-query opens boxes in falling order of their bound and stops at the first one that
-can't beat its k-th best score. A first pass over one shard gives every query a
+Each shard splits its rows at medians into a tree and keeps the tight bounding box
+of every node. A box bounds the inner product of any query with the rows inside
+it, so a query walks down from the whole shard, always opening the box with the
+highest bound, and stops when no box left can reach its k-th best score. A first pass over one shard gives every query a
 k-th score to start from in all others.
 """
 
@@ -27,42 +27,48 @@ QUERY_BLOCK = 512
 NO_BOUND = -2 ** 63
 
 
-def split_at_medians(points: np.ndarray) -> list[np.ndarray]:
-    """Leaves of a KD-tree as arrays of row numbers: the widest dimension is split at its median."""
-    leaves, waiting = [], [np.arange(len(points))]
-    while waiting:
-        rows = waiting.pop()
-        inside = points[rows]
-        spread = inside.max(0) - inside.min(0) if len(rows) else np.zeros(1)
-        if len(rows) <= LEAF_ROWS or not spread.any():
-            leaves.append(rows)
-            continue
-        half = len(rows) // 2
-        order = np.argpartition(inside[:, spread.argmax()], half)
-        waiting += [rows[order[:half]], rows[order[half:]]]
-    return leaves
-
-
 class BoxTree:
-    """Bounding boxes of a KD-tree, from the whole shard down to its leaves."""
+    """KD-tree of one shard. Each node halves its rows at the median of their widest dimension and has a tight box.
+
+    ``rows``, ``halves``, ``low`` and ``high`` are lists by node number; node 0 is the whole shard
+    and a leaf has no halves.
+    """
 
     def __init__(self, ids: np.ndarray, points: np.ndarray) -> None:
-        self.leaves = split_at_medians(points)
         self.ids, self.points = ids, points
-        self.low = np.array([points[rows].min(0) for rows in self.leaves])
-        self.high = np.array([points[rows].max(0) for rows in self.leaves])
+        self.rows, self.halves = [np.arange(len(points))], []
+        low, high = [], []
+        for rows in self.rows:  # grows on the way: the halves of a node join the end
+            inside = points[rows]
+            low.append(inside.min(0))
+            high.append(inside.max(0))
+            spread = high[-1] - low[-1]
+            if len(rows) <= LEAF_ROWS or not spread.any():
+                self.halves.append(())
+                continue
+            middle = len(rows) // 2
+            order = np.argpartition(inside[:, spread.argmax()], middle)
+            self.halves.append((len(self.rows), len(self.rows) + 1))
+            self.rows += [rows[order[:middle]], rows[order[middle:]]]
+        self.low, self.high = np.array(low), np.array(high)
 
     def bounds(self, queries: np.ndarray) -> np.ndarray:
-        """Largest inner product that each query could have with a row of each leaf."""
+        """Largest inner product that each query could have with a row of each node."""
         return np.maximum(queries, 0) @ self.high.T + np.minimum(queries, 0) @ self.low.T
 
     def search(self, query_id: int, query: np.ndarray, bounds: np.ndarray, least: int, k: int) -> list[tuple[int, int]]:
-        """(score, -id) of the ``k`` best rows that score at least ``least``."""
+        """(score, -id) of the ``k`` best rows that score at least ``least``; the node with the highest bound goes first."""
         best: list[tuple[int, int]] = []
-        for leaf in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[leaf] < least:
-                break
-            rows = self.leaves[leaf]
+        bound = bounds.tolist()
+        waiting = [(-bound[0], 0)]
+        while waiting and -waiting[0][0] >= least:
+            node = heapq.heappop(waiting)[1]
+            if self.halves[node]:
+                for half in self.halves[node]:
+                    if bound[half] >= least:
+                        heapq.heappush(waiting, (-bound[half], half))
+                continue
+            rows = self.rows[node]
             scores = self.points[rows] @ query
             for i in np.flatnonzero(scores >= least).tolist():
                 if self.ids[rows[i]] != query_id:
@@ -79,10 +85,11 @@ class BoxTree:
 def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` largest inner products of each query row with any other row.
 
-    ``vectors`` has vec_id and embedding, and ``is_query`` is a condition on them; components become floor(scale * x), so
-    scores are exact integers. Equal scores go to the smaller vec_id. Vectors that
-    are null or hold null or non-finite components, and rows without vec_id, take no
-    part. With fewer than ``k`` other rows, all are returned.
+    ``vectors`` has vec_id and embedding, and ``is_query`` is a condition on them.
+    Components become floor(scale * x), so scores are exact integers. Equal scores go
+    to the smaller vec_id. Vectors that are null or hold null or non-finite
+    components, and rows without vec_id, take no part. With fewer than ``k`` other
+    rows, all are returned.
     """
     whole = F.transform("embedding", lambda x: F.floor(F.lit(float(scale)) * x.cast("double")))
     rows = materialize(usable_vectors(vectors).select("vec_id", whole.alias("point"), is_query.alias("is_query")))
