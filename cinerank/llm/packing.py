@@ -99,19 +99,25 @@ def pack_sequences(docs: DataFrame, length: Column | None = None, permitted: Seq
     holds), sequence_id, offset (where it starts there), tokens and sequence_length.
     ``length`` counts a document's tokens (default: its words). Each document is
     followed by one end marker, which counts as a token, so empty and null texts
-    take one place. ``cost_of`` gives the cost of a sequence of some length. Longer documents than the longest permitted length continue in
-    further pieces. Repeated rows are placed each on their own.
+    take one place. ``cost_of`` gives the cost of a sequence of some length. Documents
+    longer than the longest permitted length continue in further pieces. Repeated
+    rows are placed each on their own.
+
+    Documents are dealt into groups by their position in the table, so groups stay
+    even when many rows share one doc_id or have none.
     """
     longest = max(permitted)
     tokens = F.coalesce(length if length is not None else word_count(), F.lit(0)).cast("long")
-    counted = materialize(docs.select("doc_id", tokens.alias("total")))
-    pieces = counted.select("doc_id", "total", F.explode(F.sequence(F.lit(0), F.floor(F.col("total") / longest))).alias("piece"))
+    counted = materialize(docs.select("doc_id", tokens.alias("total"), F.monotonically_increasing_id().alias("row")))
+    further = F.sequence(F.lit(0), F.floor(F.col("total") / longest))
+    pieces = counted.select("doc_id", "total", "row", F.explode(further).alias("piece"))
     start = F.col("piece") * longest
-    pieces = pieces.select("doc_id", "piece", start.alias("start"), F.least(start + longest, F.col("total")).alias("end"),
+    pieces = pieces.select("doc_id", "row", "piece", start.alias("start"),
+                           F.least(start + longest, F.col("total")).alias("end"),
                            F.least(F.lit(longest), F.col("total") + 1 - start).alias("tokens"))
     rows = counted.agg(F.sum(F.floor(F.col("total") / longest) + 1)).first()[0] or 0
     groups = -(-rows // group_rows) or 1
-    dealt = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    dealt = pieces.withColumn("part", F.pmod(F.xxhash64("row", "piece"), F.lit(groups)))
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["tokens", "doc_id", "piece"], ascending=[False, True, True], ignore_index=True)
@@ -119,5 +125,5 @@ def pack_sequences(docs: DataFrame, length: Column | None = None, permitted: Seq
         return group.assign(sequence_id=group["part"] * 2 ** 32 + number, offset=offset, sequence_length=final)[
             ["doc_id", "piece", "start", "end", "sequence_id", "offset", "tokens", "sequence_length"]]
 
-    return dealt.groupBy("part").applyInPandas(
-        pack, "doc_id long, piece long, start long, end long, sequence_id long, offset long, tokens long, sequence_length long")
+    return dealt.groupBy("part").applyInPandas(pack, "doc_id long, piece long, start long, end long, sequence_id long, "
+                                                     "offset long, tokens long, sequence_length long")

@@ -146,6 +146,13 @@ def test_packing_places_every_token_once(odd_docs, no_docs):
     assert packing.pack_sequences(no_docs).count() == 0
 
 
+def test_packing_splits_rows_without_an_id(spark):
+    docs = spark.range(3000).select(F.lit(None).cast("long").alias("doc_id"), F.lit("a b c").alias("text"))
+    rows = packing.pack_sequences(docs, permitted=(16, 64), group_rows=300).toPandas()
+    groups = (rows["sequence_id"] // 2 ** 32).value_counts()
+    assert len(rows) == 3000 and len(groups) == 10 and groups.max() < 450
+
+
 def test_permutation_and_its_inverse():
     for count in (1, 2, 3, 10, 1000, 4097):
         moved = sharding.permute(np.arange(count), count)
