@@ -22,7 +22,6 @@ CURVE_KS = (5, 10, 15, 20)
 # and the position given to a movie missing from the semantic list.
 FUSION_WEIGHTS = (0.45, 0.55)
 FUSION_MISSING = 10000
-MAX_BROADCAST_CATALOG = 5_000_000
 
 
 def popular_recommendations(popularity: DataFrame, hist: DataFrame, users: DataFrame, k: int = 20) -> DataFrame:
@@ -32,7 +31,7 @@ def popular_recommendations(popularity: DataFrame, hist: DataFrame, users: DataF
     history movies, so each user expands only that prefix (linear in the data)
     and joins it to the broadcast position table by equality.
     """
-    pop = broadcast_if_small(popularity.select("movie_id", "position"), MAX_BROADCAST_CATALOG)
+    pop = broadcast_if_small(popularity.select("movie_id", "position"))
     seen = hist.join(pop, "movie_id").groupBy("user_id").agg(F.count(F.lit(1)).alias("h"))
     need = (users.select("user_id").join(seen, "user_id", "left")
             .select("user_id", (F.lit(k) + F.coalesce(F.col("h"), F.lit(0))).alias("need")))
@@ -66,8 +65,7 @@ def fuse_ranks(users: DataFrame, semantic: DataFrame, popular: DataFrame, popula
     sem = semantic.join(u, "user_id", "left_semi").select("user_id", "movie_id", (F.col("rank") - 1).alias("sem_pos"))
     pop = popular.join(u, "user_id", "left_semi").select("user_id", "movie_id")
     cand = sem.select("user_id", "movie_id").unionByName(pop).distinct()
-    positions = broadcast_if_small(popularity.select("movie_id", F.col("position").alias("pop_pos")),
-                                   MAX_BROADCAST_CATALOG)
+    positions = broadcast_if_small(popularity.select("movie_id", F.col("position").alias("pop_pos")))
     scored = (cand.join(sem, ["user_id", "movie_id"], "left").join(positions, "movie_id", "left")
               .withColumn("score", F.lit(w1) * F.coalesce(F.col("sem_pos"), F.lit(missing)).cast("double")
                           + F.lit(w2) * F.col("pop_pos").cast("double")))

@@ -17,8 +17,8 @@ from cinerank.session import checkpoint_root
 # from different summation orders cannot reorder ties.
 SCORE_DECIMALS = 9
 
-# Largest row count broadcast to every task without a size check by the caller.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest table sent to every executor, in bytes of its rows written as JSON (which takes more room than the rows do).
+MAX_BROADCAST_BYTES = 256 * 2 ** 20
 
 
 def rounded(col: Column | str, decimals: int = SCORE_DECIMALS) -> Column:
@@ -86,10 +86,11 @@ def global_position(df: DataFrame, order_cols: Sequence[Column], name: str = "po
     )
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking its size.
+def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only after measuring its rows.
 
-    Above ``max_rows`` the frame is returned unmarked and Spark shuffles both
+    Above ``max_bytes`` the frame is returned unmarked and Spark shuffles both
     sides instead.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    size = df.select(F.octet_length(F.to_json(F.struct("*"))).alias("bytes")).agg(F.sum("bytes")).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from cinerank.operators import splits
-from cinerank.operators.ranking import global_position, top_k_per_group
+from cinerank.operators.ranking import broadcast_if_small, global_position, top_k_per_group
 from cinerank.plans import inputs
 
 
@@ -37,3 +37,10 @@ def test_approximate_cutoff_within_relative_error(spark, sf01):
     target = math.ceil(0.8 * n)
     assert last >= first  # the cutoff is a ts present in the ratings
     assert first - 0.001 * n <= target <= last + 0.001 * n
+
+
+def test_broadcast_depends_on_bytes_not_rows(spark):
+    few_long = spark.range(10).select("id", F.lit("x" * 1000).alias("text"))
+    hinted = lambda df: "ResolvedHint" in df._jdf.queryExecution().analyzed().toString()
+    assert hinted(broadcast_if_small(few_long, 20_000)) and not hinted(broadcast_if_small(few_long, 5_000))
+    assert hinted(broadcast_if_small(few_long.limit(0), 0))
