@@ -1,8 +1,8 @@
 """Licence notices in documents: a trained passage classifier, confirmed against templates.
 
 Documents are cut into passages at line breaks and sentence ends. Passages that
-use a word of licensing are classified into licence families by logistic
-regression on word n-grams. The model learns from notices written out from the
+use a word of licensing or repeat a template are classified into licence families
+by logistic regression on word n-grams. The model learns from notices written out from the
 licences' names, and from passages of the corpus that resemble none of them. A
 family counts only above the probability that any such ordinary passage reaches,
 and only if the passage also repeats a template of that family; the rest is
@@ -11,12 +11,15 @@ and only if the passage also repeats a template of that family; the rest is
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinerank.functions.stopwords import ENGLISH_STOP_WORDS
 from cinerank.session import materialize
 
 UNKNOWN = "unknown"
@@ -25,22 +28,23 @@ FEATURES = 2 ** 12
 CONFIRMED = 0.6
 ORDINARY_SIMILARITY = 0.3
 
-# A passage without any of these is no licence notice.
+# A passage with any of these gets a row, whether or not it names a licence.
 LICENSING_WORDS = ("licen", "lizenz", "copyright", "permission", "redistribut", "public domain", "rights reserved",
-                   "creative commons", "cc by", "cc-by", "cc0")
+                   "creative commons", "cc by", "cc-by", "cc0", "warrant", "liability", "be liable")
 
 # Names by which notices refer to each licence family, and sentences typical of its text.
 FAMILIES = {
     "MIT": ["MIT License", "MIT/X11 License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
-    "Apache": ["Apache License, Version 2.0", "Apache License 2.0", "Apache Software License",
+    "Apache": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0", "Apache Software License",
                "you may not use this file except in compliance with the License"],
-    "GPL": ["GNU General Public License, version 3", "GNU General Public License", "GNU GPL", "GPL v2", "GPLv3"],
-    "LGPL": ["GNU Lesser General Public License, version 3", "GNU Lesser General Public License", "GNU LGPL", "LGPL v2"],
-    "AGPL": ["GNU Affero General Public License, version 3", "GNU Affero General Public License", "GNU AGPL"],
-    "BSD": ["BSD License", "3-Clause BSD License", "BSD 2-Clause License",
+    "GPL": ["GNU General Public License, version 3", "GNU General Public License", "GNU GPL", "GPL v2", "GPLv3", "GPL"],
+    "LGPL": ["GNU Lesser General Public License, version 3", "GNU Lesser General Public License", "GNU LGPL", "LGPL v2",
+             "LGPL"],
+    "AGPL": ["GNU Affero General Public License, version 3", "GNU Affero General Public License", "GNU AGPL", "AGPL"],
+    "BSD": ["BSD License", "3-Clause BSD License", "BSD 2-Clause License", "BSD 3-Clause",
             "Redistribution and use in source and binary forms, with or without modification, are permitted"],
-    "MPL": ["Mozilla Public License, version 2.0", "Mozilla Public License", "MPL 2.0 license"],
+    "MPL": ["Mozilla Public License, version 2.0", "Mozilla Public License", "MPL 2.0 license", "MPL 2.0"],
     "CC-BY": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License", "Creative Commons Attribution License"],
     "CC-BY-SA": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC-BY-NC": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
@@ -50,10 +54,11 @@ FAMILIES = {
 }
 OPENINGS = ("{}", "Licensed under {}", "Licensed under the {}", "Released under the {}", "This work is licensed under the {}",
             "Distributed under the terms of the {}", "See the {} for details")
-# Ordinary sentences that merely use a word of licensing.
+# Ordinary sentences that merely use a word of licensing or of a licence name.
 ORDINARY = ("The driver had no licence with him", "She works as a licensed electrician", "Permission to land was refused",
             "The court heard a copyright case", "They asked for permission to leave", "Funds were redistributed to the poor",
-            "The city issued licenses to taxi companies", "Her fishing license expired in May")
+            "The city issued licenses to taxi companies", "Her fishing license expired in May",
+            "All rights went to the heirs", "Software prices rose by 4.5 percent")
 
 
 def terms(text: Column) -> Column:
@@ -71,11 +76,38 @@ def _has_licensing_word(text: Column) -> Column:
     return found
 
 
-def passages(docs: DataFrame) -> DataFrame:
-    """(doc_id, passage, text, terms) of every passage with a word of licensing, numbered from 0 in its document."""
+def telling_words(template: list[str]) -> set[str]:
+    """Words of a template's terms, of which a passage that repeats CONFIRMED of it holds one, or else a word of licensing.
+
+    Bare numbers and stop words tell nothing: "rose by 4.5" is not taken for "CC BY 4.0".
+    """
+    words = [w for w in template if " " not in w]
+    # Written with other digits, a word of licensing may not be one.
+    absent = {w for w in words if "0" not in w and any(part in w for part in LICENSING_WORDS)}
+    telling: set[str] = set()
+    # Rare words first: letters with digits, then long ones.
+    for word in sorted(words, key=lambda w: ("0" not in w, -len(w))):
+        if sum(absent.isdisjoint(t.split(" ")) for t in template) < CONFIRMED * len(template):
+            break
+        if word not in absent and word.strip("0") and word not in ENGLISH_STOP_WORDS:
+            telling.add(word)
+            absent.add(word)
+    return telling
+
+
+def passages(docs: DataFrame, templates: list[list[str]]) -> DataFrame:
+    """(doc_id, passage, text, terms) of passages with a word of licensing or CONFIRMED of a template's terms.
+
+    Passages are numbered from 0 in their document.
+    """
+    telling = sorted(set().union(*map(telling_words, templates)))
+    pattern = r"(?<![\p{L}\d])(?:" + "|".join(re.escape(w).replace("0", r"\d+") for w in telling) + r")(?![\p{L}\d])"
+    lower = F.lower("text")
+    possible = _has_licensing_word(lower) | F.rlike(lower, F.lit(pattern))
     cut = F.posexplode(F.split("text", r"\n+|(?<=[.!?])\s+")).alias("passage", "text")
-    return (docs.where(_has_licensing_word(F.lower("text"))).select("doc_id", cut)
-            .where(_has_licensing_word(F.lower("text"))).withColumn("terms", terms(F.col("text"))))
+    repeated = _similarity(F.array(*map(F.lit, templates)), F.col("terms")) >= CONFIRMED
+    return (docs.where(possible).select("doc_id", cut).where(possible).withColumn("terms", terms(F.col("text")))
+            .where(_has_licensing_word(lower) | repeated))
 
 
 def _similarity(templates: Column, words: Column) -> Column:
@@ -84,18 +116,18 @@ def _similarity(templates: Column, words: Column) -> Column:
 
 
 def license_notices(docs: DataFrame) -> DataFrame:
-    """(doc_id, passage, family, probability, similarity, text): every passage with a word of licensing.
+    """(doc_id, passage, family, probability, similarity, text): every passage with a word of licensing or of a template.
 
     ``family`` is one of FAMILIES or ``unknown``. Null and empty texts have no
     passages; repeated rows give repeated rows.
     """
     spark = docs.sparkSession
-    found = materialize(passages(docs))
     written = spark.createDataFrame([(f, t) for f, texts in FAMILIES.items() for t in texts], "family string, text string")
     by_family: dict[str, list[list[str]]] = {f: [] for f in FAMILIES}
     for row in written.select("family", terms(F.col("text")).alias("terms")).collect():  # the constants above
         by_family[row["family"]].append(row["terms"])
     templates = F.array(*(F.lit(t) for t in by_family.values()))
+    found = materialize(passages(docs, [t for family in by_family.values() for t in family]))
     notices = spark.createDataFrame([(f, o.format(t)) for f, texts in FAMILIES.items() for t in texts for o in OPENINGS]
                                     + [(UNKNOWN, t) for t in ORDINARY], "family string, text string")
     # Passages unlike any template, at most MAX_ORDINARY: distinct texts with the smallest hashes.

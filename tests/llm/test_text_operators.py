@@ -14,6 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from cinerank.functions.stopwords import ENGLISH_STOP_WORDS
 from cinerank.llm import bpe, jobs, licenses, packing, quality, sharding, simhash, toxicity, urls
 from cinerank.llm.components import components
 from cinerank.llm.labels import held_out
@@ -211,6 +212,33 @@ def test_license_families(spark, odd_docs):
     assert licenses.license_notices(odd_docs).count() == 0
 
 
+def test_license_names_without_the_word_license(spark):
+    # Made-up notices that name a licence by its short name only, one warranty paragraph, and ordinary text.
+    names = {"GNU GPL": "GPL", "GPL v2": "GPL", "GPLv3": "GPL", "GPL": "GPL", "GNU LGPL": "LGPL", "LGPL v2": "LGPL", "LGPL": "LGPL",
+             "GNU AGPL": "AGPL", "AGPL": "AGPL", "CC BY 4.0": "CC-BY", "CC BY-SA 4.0": "CC-BY-SA", "CC0 1.0 Universal": "CC0",
+             "MPL 2.0": "MPL", "Apache 2.0": "Apache", "BSD 3-Clause": "BSD"}
+    texts = [f"{opening} the {name}." for name in names for opening in ("Released under", "Distributed under the terms of")]
+    texts += ["The software is provided as is, without warranty of any kind.", "The general went home with the public.", "Prices rose by 4.5 percent."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {texts[r["doc_id"]]: r["family"] for r in licenses.license_notices(docs).collect()}
+    expected = [family for family in names.values() for _ in range(2)] + [licenses.UNKNOWN]
+    assert found == dict(zip(texts, expected, strict=False))
+
+
+def test_no_passage_that_repeats_a_template_is_left_out(spark):
+    texts = [t for family in licenses.FAMILIES.values() for t in family]
+    rng = random.Random(4)
+    for text in list(texts):  # parts of templates, with other numbers
+        words = text.replace("0", "7").split(" ")
+        texts += [" ".join(w for w in words if rng.random() < 0.8) for _ in range(8)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = docs.select("doc_id", licenses.terms(F.col("text")).alias("terms")).orderBy("doc_id").collect()
+    templates = [r["terms"] for r in rows[:sum(map(len, licenses.FAMILIES.values()))]]
+    alike = {r["doc_id"] for r in rows for t in templates for same in [set(t) & set(r["terms"])]
+             if len(same) >= licenses.CONFIRMED * len(t) and same - ENGLISH_STOP_WORDS - {"0", "0 0", "by 0"}}
+    assert alike <= {r["doc_id"] for r in licenses.passages(docs, templates).collect()}
+
+
 def test_url_rules_and_likeness(spark):
     cases = [  # url, host, path, rule
         ("https://WWW.Example.ORG/es/1?x=/y", "www.example.org", "/es/1", "example.org/es/"),
