@@ -31,6 +31,8 @@ SLOTS = 2 ** 20
 PREFIXES = (3, 4, 5, 6, 7, 9)
 PRIOR_WEIGHT = 4.0
 DRIFT = 1.5
+# Words within which a repeated word is no new evidence. Over so many, the drift outweighs the score of any one word.
+REPEAT_WINDOW = 15
 SIGNIFICANT = 0.05
 FLAGGED = 0.3
 MEMO_WORDS = 300_000
@@ -101,11 +103,12 @@ class ToxicPassages:
         for word in set(words).difference(memo):
             memo[word] = self.word_score(word)
         scores = np.fromiter(map(memo.__getitem__, words), float, len(words))
-        first: set[str] = set()
-        for i in np.flatnonzero(scores > 0).tolist():  # a word repeated over and over is evidence once
-            if words[i] in first:
+        counted: dict[str, int] = {}
+        for i in np.flatnonzero(scores > 0).tolist():  # a word repeated within one passage is evidence once
+            if i - counted.get(words[i], -REPEAT_WINDOW) < REPEAT_WINDOW:
                 scores[i] = -DRIFT
-            first.add(words[i])
+            else:
+                counted[words[i]] = i
         return scores
 
     def evidence(self, scores: np.ndarray) -> float:

@@ -81,6 +81,19 @@ def test_maximal_segments_match_brute_force():
         assert toxicity.maximal_segments(scores) == split_at_best(scores.tolist())
 
 
+def test_toxic_passages_that_share_their_words():
+    # Made-up words: three that occur only in toxic texts; all others are unknown.
+    toxic = np.zeros(toxicity.SLOTS, np.float32)
+    for word in ("zorgish", "blatful", "quimpy"):
+        toxic[toxicity.word_slots(word)] = 50
+    model = toxicity.ToxicPassages(toxic, toxic, base=0.1, density=0.1)
+    dense, plain = "zorgish blatful quimpy ", "plain " * 40
+    assert [p[:2] for p in model.passages(dense + plain + dense)] == [(0, 3), (43, 46)]
+    singly = "zorgish " + plain + "blatful " + plain + "quimpy " + plain
+    assert [p[:2] for p in model.passages(singly + dense)] == [(123, 126)]
+    assert model.passages("zorgish " * 100) == []
+
+
 def test_fingerprint_by_definition():
     def plain(text):
         words = [w for w in "".join(c.lower() if c.isascii() else c for c in text).replace("\n", " ").split(" ") if w]
