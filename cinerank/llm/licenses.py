@@ -4,8 +4,8 @@ Documents are cut into passages at line breaks and sentence ends. Passages that
 use a word of licensing or repeat a template are classified into licence families
 by logistic regression on word n-grams. The model learns from notices written out from the
 licences' names, and from passages of the corpus that resemble none of them. A
-family counts only above the probability that any such ordinary passage reaches,
-and only if the passage also repeats a template of that family; the rest is
+family counts only above the probability that nearly all such ordinary passages
+stay within, and only if the passage also repeats a template of that family; the rest is
 ``unknown``. Everything runs in Spark's own expressions and its ML library.
 """
 
@@ -27,6 +27,7 @@ MAX_ORDINARY = 2_000
 FEATURES = 2 ** 12
 CONFIRMED = 0.6
 ORDINARY_SIMILARITY = 0.3
+ORDINARY_SHARE = 0.99
 
 # A passage with any of these gets a row, whether or not it names a licence.
 LICENSING_WORDS = ("licen", "lizenz", "copyright", "permission", "redistribut", "public domain", "rights reserved",
@@ -115,10 +116,12 @@ def _similarity(templates: Column, words: Column) -> Column:
     return F.array_max(F.transform(templates, lambda t: F.size(F.array_intersect(t, words)) / F.size(t)))
 
 
-def license_notices(docs: DataFrame) -> DataFrame:
+def license_notices(docs: DataFrame, max_ordinary: int = MAX_ORDINARY) -> DataFrame:
     """(doc_id, passage, family, probability, similarity, text): every passage with a word of licensing or of a template.
 
-    ``family`` is one of FAMILIES or ``unknown``. Null and empty texts have no
+    ``family`` is one of FAMILIES or ``unknown``. The model learns from at most
+    ``max_ordinary`` passages unlike any template; the probability that a family must
+    exceed is the ORDINARY_SHARE quantile over all of them. Null and empty texts have no
     passages; repeated rows give repeated rows.
     """
     spark = docs.sparkSession
@@ -130,12 +133,12 @@ def license_notices(docs: DataFrame) -> DataFrame:
     found = materialize(passages(docs, [t for family in by_family.values() for t in family]))
     notices = spark.createDataFrame([(f, o.format(t)) for f, texts in FAMILIES.items() for t in texts for o in OPENINGS]
                                     + [(UNKNOWN, t) for t in ORDINARY], "family string, text string")
-    # Passages unlike any template, at most MAX_ORDINARY: distinct texts with the smallest hashes.
-    ordinary = (found.where(_similarity(F.flatten(templates), F.col("terms")) < ORDINARY_SIMILARITY)
-                .select("text").distinct().orderBy(F.xxhash64("text"), "text").limit(MAX_ORDINARY))
+    ordinary = found.where(_similarity(F.flatten(templates), F.col("terms")) < ORDINARY_SIMILARITY).select("text", "terms")
+    # Distinct texts with the smallest hashes.
+    sample = ordinary.select("text").distinct().orderBy(F.xxhash64("text"), "text").limit(max_ordinary)
     families = [UNKNOWN, *FAMILIES]
     label = F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1
-    training = materialize(notices.unionByName(ordinary.select(F.lit(UNKNOWN).alias("family"), "text"))
+    training = materialize(notices.unionByName(sample.select(F.lit(UNKNOWN).alias("family"), "text"))
                            .select(label.cast("double").alias("label"), terms(F.col("text")).alias("terms")))
 
     hashed = HashingTF(inputCol="terms", outputCol="counts", numFeatures=FEATURES, binary=True)
@@ -149,7 +152,9 @@ def license_notices(docs: DataFrame) -> DataFrame:
                 .withColumn("chance", F.array_max("chances"))
                 .withColumn("likeliest", F.array_position("chances", F.col("chance")).cast("int")))
 
-    ordinary_chance = classified(training.where("label = 0")).agg(F.max("chance")).first()[0]
+    written_ordinary = notices.where(F.col("family") == UNKNOWN).select("text", terms(F.col("text")).alias("terms"))
+    ordinary_chance = (classified(ordinary.unionByName(written_ordinary))
+                       .agg(F.percentile_approx("chance", ORDINARY_SHARE, 10_000)).first()[0])
     named = classified(found).withColumn("similarity", _similarity(F.element_at(templates, F.col("likeliest")), F.col("terms")))
     sure = (F.col("chance") > ordinary_chance) & (F.col("similarity") >= CONFIRMED)
     return named.select("doc_id", "passage", F.when(sure, F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("likeliest"))).otherwise(UNKNOWN)

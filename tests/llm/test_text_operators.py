@@ -252,6 +252,16 @@ def test_no_passage_that_repeats_a_template_is_left_out(spark):
     assert alike <= {r["doc_id"] for r in licenses.passages(docs, templates).collect()}
 
 
+def test_one_odd_passage_does_not_hide_license_notices(spark):
+    # Made-up passages: ordinary uses of a word of licensing, one that only opens like a notice, and one faint notice.
+    texts = [f"The {a} had permission from the {b} to {c}." for a in ("driver", "clerk", "pilot", "judge", "nurse", "baker")
+             for b in ("mayor", "court", "king", "bank", "school") for c in ("leave", "land", "build", "wait", "sing", "vote")]
+    faint = "the driver had permission from the mayor to leave, the clerk had permission from the court to land, all rights reserved"
+    docs = spark.createDataFrame(list(enumerate([faint, "This work is licensed under the", *texts])), "doc_id long, text string")
+    found = {r["doc_id"]: r["family"] for r in licenses.license_notices(docs).collect()}
+    assert found[0] == "all rights reserved" and {f for i, f in found.items() if i} == {licenses.UNKNOWN}
+
+
 def test_url_rules_and_likeness(spark):
     cases = [  # url, host, path, rule
         ("https://WWW.Example.ORG/es/1?x=/y", "www.example.org", "/es/1", "example.org/es/"),
