@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.llm import bpe, exact_search, licenses, nearest, packing, quality, sharding, simhash, toxicity, urls
+from cinerank.llm import (alignment, bpe, divergence, exact_search, licenses, nearest, packing, quality, sharding, simhash,
+                          speculative_bpe, toxicity, urls)
 from cinerank.llm.labels import held_out
 
 SHARDS = 24
@@ -87,3 +88,34 @@ def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices in the documents, with the licence family each one names."""
     return licenses.license_notices(_table(spark, tables_dir, "documents"))
+
+
+def _tokenizer_file(path: str | None, name: str) -> str:
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def speculatively_encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Token count and digests of each document, encoded by greedy proposals that are verified, and decoded again.
+
+    ``tokenizer_path`` names a byte-level tokenizer file; it defaults to one in the folder TOKENIZER_DIR.
+    """
+    with open(_tokenizer_file(tokenizer_path, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        model = speculative_bpe.SpeculativeBPE(file.read())
+    docs = _table(spark, tables_dir, "documents")
+    return docs.select("doc_id", model.digest_column(F.col("text")).alias("digest")).select("doc_id", "digest.*")
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str, a_path: str | None = None, b_path: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document, weighed by how many documents link them.
+
+    ``a_path`` names a byte-level tokenizer file, ``b_path`` a sentencepiece model; both default to files in TOKENIZER_DIR.
+    """
+    with (open(_tokenizer_file(a_path, "byte_bpe_50k.json"), encoding="utf-8") as a,
+          open(_tokenizer_file(b_path, "piece_bpe_32k.model"), "rb") as b):
+        files = alignment.TokenizerPair(a.read(), b.read())
+    return alignment.align_tokenizers(_table(spark, tables_dir, "documents"), files)
+
+
+def source_divergences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the words of each source stray from those of its language and of every other source in it."""
+    return divergence.source_divergences(_table(spark, tables_dir, "documents"))
