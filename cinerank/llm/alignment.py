@@ -14,8 +14,9 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from hashlib import sha256
-from itertools import count, islice
+from itertools import chain, count, islice
 
 import numpy as np
 import pandas as pd
@@ -31,11 +32,11 @@ from cinerank.session import materialize
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 SPACE = "▁"
 MEMO_WORDS = 300_000
-WORDS_AT_ONCE = 100_000
-WORDS_IN_LINE = 1000
+WORDS_AT_ONCE = 20_000
+WORDS_IN_LINE = 100
 ROWS_AT_ONCE = 500
 LARGE_GROUP = 4096
-BLOCK_PAIRS = 2 ** 20
+BLOCK_PAIRS = 2 ** 18
 FIRST = 2 ** 32  # a pair of ids (a, b) is kept as a * FIRST + b
 
 TOTALS = ("n_a", "n_b", "n_groups", "n_links")
@@ -53,7 +54,13 @@ class TokenizerPair:
     b_model: bytes
 
     def open(self) -> Aligner:
-        return Aligner(self)
+        """Both tokenizers ready for use, opened once in each process."""
+        return opened(self)
+
+
+@lru_cache(maxsize=1)
+def opened(files: TokenizerPair) -> Aligner:
+    return Aligner(files)
 
 
 class Aligner:
@@ -68,8 +75,10 @@ class Aligner:
         pieces = map(self.b.id_to_piece, range(self.b.vocab_size()))
         self.b_bytes = [bytes([int(m[1], 16)]) if (m := BYTE_PIECE.fullmatch(p)) else p.replace(SPACE, " ").encode() for p in pieces]
         self.a_sizes, self.b_sizes = np.array([*map(len, self.a_bytes)]), np.array([*map(len, self.b_bytes)])
-        written = np.array([str(i) for i in range(max(len(self.a_bytes), len(self.b_bytes)))], object)
-        self.followed = {mark: written + mark for mark in ",|;"}
+        self.ids = max(len(self.a_bytes), len(self.b_bytes))
+        # Each id as text before a comma, then before the mark that ends its side of a group.
+        self.a_written, self.b_written = (np.array([f"{i}{mark}" for mark in marks for i in range(self.ids)], object)
+                                          for marks in (",|", ",;"))
 
     def lines(self, words: list[str], most: int) -> tuple[list[str], list[Encoding], list]:
         """Words in lines of at most ``most``, each word after a space, with the tokens of A and pieces of B."""
@@ -90,7 +99,8 @@ class Aligner:
     def align(self, words: list[str], in_line: int = WORDS_IN_LINE) -> AlignedWords:
         """Align words, each with a space put before it."""
         lines, a_found, b_found = self.lines(words, in_line)
-        a_ids, b_ids = [a.ids for a in a_found], [[p.id for p in b] for b in b_found]
+        b_read = [[v for p in b for v in (p.id, p.end)] for b in b_found]  # one pass: reading pieces is slow
+        a_ids, b_ids, b_spans = [a.ids for a in a_found], [b[::2] for b in b_read], [b[1::2] for b in b_read]
         raw = [line.encode() for line in lines]
         lost = [i for i, r in enumerate(raw) if b"".join(map(self.a_bytes.__getitem__, a_ids[i])) != r
                 or b"".join(map(self.b_bytes.__getitem__, b_ids[i])) != r]
@@ -98,29 +108,28 @@ class Aligner:
         if lost and len(lines) < len(words):
             return self.align(words, 1)
         for i in lost:  # from here on as long as no word at all
-            lines[i], raw[i], a_found[i], b_found[i], a_ids[i], b_ids[i], kept[i] = "", b"", None, (), [], [], False
+            lines[i], raw[i], a_found[i], a_ids[i], b_ids[i], b_spans[i], kept[i] = "", b"", None, [], [], [], False
         # All lines stand in a row; bytes before each character turn A's character spans into bytes.
         codes = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32)
         before = np.concatenate(([0], np.cumsum(1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF))))
         characters, places = np.cumsum([0, *map(len, lines)]), np.cumsum([0, *map(len, raw)])
         a_spans = np.array([end for a in a_found if a for _, end in a.offsets], np.int64)
-        b_spans = np.array([p.end for b in b_found for p in b], np.int64)
-        a_flat, b_flat = (np.array([i for ids in side for i in ids], np.int64) for side in (a_ids, b_ids))
+        a_flat, b_flat, b_flat_spans = (np.fromiter(chain.from_iterable(side), np.int64) for side in (a_ids, b_ids, b_spans))
         a_ends = refined(before[a_spans + np.repeat(characters[:-1], [*map(len, a_ids)])], self.a_sizes[a_flat])
-        b_ends = refined(b_spans + 1 + np.repeat(places[:-1], [*map(len, b_ids)]), self.b_sizes[b_flat])
-        word_ends = np.cumsum(kept * np.array([len(w.encode()) + 1 for w in words], np.int64))
+        b_ends = refined(b_flat_spans + 1 + np.repeat(places[:-1], [*map(len, b_ids)]), self.b_sizes[b_flat])
+        word_ends = before[np.cumsum(kept * (1 + np.fromiter(map(len, words), np.int64, len(words))))]
 
-        cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        cuts = b_ends[a_ends[np.searchsorted(a_ends, b_ends)] == b_ends] if len(a_ends) else b_ends
         a_group, b_group = np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends)
         n_a, n_b = (np.bincount(g, minlength=len(cuts)) for g in (a_group, b_group))
         a_start, b_start = np.cumsum(n_a) - n_a, np.cumsum(n_b) - n_b
         word = np.searchsorted(word_ends, cuts)
 
         parts = np.empty(len(a_flat) + len(b_flat), object)
-        parts[np.arange(len(a_flat)) + b_start[a_group]] = np.where(
-            np.isin(a_ends, cuts), self.followed["|"][a_flat], self.followed[","][a_flat])
-        parts[np.arange(len(b_flat)) + (a_start + n_a)[b_group]] = np.where(
-            np.isin(b_ends, cuts), self.followed[";"][b_flat], self.followed[","][b_flat])
+        parts[np.arange(len(a_flat)) + b_start[a_group]] = self.a_written[
+            a_flat + self.ids * (np.diff(a_group, append=len(cuts)) > 0)]
+        parts[np.arange(len(b_flat)) + (a_start + n_a)[b_group]] = self.b_written[
+            b_flat + self.ids * (np.diff(b_group, append=len(cuts)) > 0)]
         ends = np.cumsum(np.bincount(word, n_a + n_b, len(words)).astype(int)).tolist()
         parts = parts.tolist()
         written = ["".join(parts[s:e]) if k else None for s, e, k in zip([0, *ends], ends, kept.tolist(), strict=False)]
@@ -136,11 +145,11 @@ class Aligner:
             b, b_times = np.unique(b_flat[b_start[g]:b_start[g] + n_b[g]], return_counts=True)
             links.append((np.full(len(a) * len(b), word[g]), np.add.outer(a * FIRST, b).ravel(), np.outer(a_times, b_times).ravel()))
         owner, pairs, times = map(np.concatenate, zip(*links, strict=True))
-        order = np.argsort(owner, kind="stable")
-        totals = np.zeros((len(words), len(TOTALS)), np.int64)
-        for column, (owners, weights) in enumerate(((word, n_a), (word, n_b), (word, np.ones_like(word)), (word, n_a * n_b))):
-            np.add.at(totals[:, column], owners, weights)
-        return AlignedWords(written, totals, pairs[order], times[order], np.bincount(owner, minlength=len(words)))
+        if len(links) > 1:
+            order = np.argsort(owner, kind="stable")
+            owner, pairs, times = owner[order], pairs[order], times[order]
+        totals = np.stack([np.bincount(word, counted, len(words)) for counted in (n_a, n_b, np.ones_like(word), n_a * n_b)], axis=1)
+        return AlignedWords(written, totals.astype(np.int64), pairs, times, np.bincount(owner, minlength=len(words)))
 
 
 def refined(spans: np.ndarray, sizes: np.ndarray) -> np.ndarray:
