@@ -1,11 +1,13 @@
 """Licence notices in documents: a trained passage classifier, confirmed against templates.
 
-Documents are cut into passages at line breaks and sentence ends. Passages that
+Documents are cut into passages at blank lines and sentence ends, so that notices
+wrapped over several lines stay whole. Passages that
 use a word of licensing or repeat a template are classified into licence families
 by logistic regression on word n-grams. The model learns from notices written out from the
 licences' names, and from passages of the corpus that resemble none of them. A
 family counts only above the probability that nearly all such ordinary passages
-stay within, and only if the passage also repeats a template of that family; the rest is
+stay within, and only if the passage also repeats a template of that family and less of
+any other family's: names like "GNU Lesser General Public License" hold others. The rest is
 ``unknown``. Everything runs in Spark's own expressions and its ML library.
 """
 
@@ -46,9 +48,12 @@ FAMILIES = {
     "BSD": ["BSD License", "3-Clause BSD License", "BSD 2-Clause License", "BSD 3-Clause",
             "Redistribution and use in source and binary forms, with or without modification, are permitted"],
     "MPL": ["Mozilla Public License, version 2.0", "Mozilla Public License", "MPL 2.0 license", "MPL 2.0"],
+    "EPL": ["Eclipse Public License, version 2.0", "Eclipse Public License 2.0", "EPL 2.0"],
     "CC-BY": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License", "Creative Commons Attribution License"],
     "CC-BY-SA": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC-BY-NC": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC-BY-NC-SA": ["CC BY-NC-SA 4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"],
+    "CC-BY-NC-ND": ["CC BY-NC-ND 4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"],
     "CC-BY-ND": ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"],
     "CC0": ["CC0 1.0 Universal", "CC0 public domain dedication", "Creative Commons Zero license"],
     "all rights reserved": ["All rights reserved", "Copyright 2020. All rights reserved"],
@@ -105,7 +110,7 @@ def passages(docs: DataFrame, templates: list[list[str]]) -> DataFrame:
     pattern = r"(?<![\p{L}\d])(?:" + "|".join(re.escape(w).replace("0", r"\d+") for w in telling) + r")(?![\p{L}\d])"
     lower = F.lower("text")
     possible = _has_licensing_word(lower) | F.rlike(lower, F.lit(pattern))
-    cut = F.posexplode(F.split("text", r"\n+|(?<=[.!?])\s+")).alias("passage", "text")
+    cut = F.posexplode(F.split("text", r"\n\s*\n\s*|(?<=[.!?])\s+")).alias("passage", "text")
     repeated = _similarity(F.array(*map(F.lit, templates)), F.col("terms")) >= CONFIRMED
     return (docs.where(possible).select("doc_id", cut).where(possible).withColumn("terms", terms(F.col("text")))
             .where(_has_licensing_word(lower) | repeated))
@@ -156,7 +161,12 @@ def license_notices(docs: DataFrame, max_ordinary: int = MAX_ORDINARY) -> DataFr
     ordinary_chance = (classified(ordinary.unionByName(written_ordinary))
                        .agg(F.percentile_approx("chance", ORDINARY_SHARE, 10_000)).first()[0])
     named = classified(found).withColumn("similarity", _similarity(F.element_at(templates, F.col("likeliest")), F.col("terms")))
-    sure = (F.col("chance") > ordinary_chance) & (F.col("similarity") >= CONFIRMED)
+    # By family, the most terms that the passage shares with a template it resembles at all.
+    alike = lambda t: F.filter(F.array(F.size(F.array_intersect(t, "terms"))), lambda n: n >= ORDINARY_SIMILARITY * F.size(t))
+    shared = F.transform(templates, lambda family: F.coalesce(F.array_max(F.flatten(F.transform(family, alike))), F.lit(0)))
+    as_much = F.filter("shared", lambda n: n >= F.element_at("shared", F.col("likeliest")))  # the family itself, alone at best
+    named = named.withColumn("shared", shared)
+    sure = (F.col("chance") > ordinary_chance) & (F.col("similarity") >= CONFIRMED) & (F.size(as_much) == 1)
     return named.select("doc_id", "passage", F.when(sure, F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("likeliest"))).otherwise(UNKNOWN)
                         .alias("family"),
                         F.col("chance").alias("probability"), "similarity", "text")

@@ -17,7 +17,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -101,28 +101,25 @@ def spanning_links(group: np.ndarray, bits: np.ndarray, max_bits: int) -> np.nda
     return order[np.array(links, np.int64).reshape(-1, 2)]
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """(doc_id, fingerprint, component_id) for every row of ``docs`` that has a doc_id.
+def _text_hash() -> Column:
+    return F.xxhash64("text").alias("text_hash")
 
-    component_id is the smallest doc_id reachable over fingerprints that differ in
-    at most ``max_bits`` bits. Texts without words share fingerprint 0 and link
-    like any other. Rows without doc_id take no part; repeated rows are repeated.
-    """
+
+def grouped_texts(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """(doc_id, bits, first) for every row with a doc_id; ``first`` is the smallest (doc_id, text_hash) of its group."""
 
     @F.pandas_udf("long")
     def simhash(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
 
-    prints = materialize(docs.where("doc_id IS NOT NULL").select("doc_id", simhash("text").alias("bits")))
-    nodes = materialize(prints.groupBy("bits").agg(F.min("doc_id").alias("node")))
+    prints = materialize(docs.where("doc_id IS NOT NULL").select("doc_id", _text_hash(), simhash("text").alias("bits")))
+    nodes = materialize(prints.groupBy("bits").agg(F.min(F.struct("doc_id", "text_hash")).alias("first")))
 
     masks = [sum(0xFF << 8 * byte for byte in free) for free in combinations(range(8), max_bits)]
     signed = [~m if m < 2 ** 63 else 2 ** 64 - 1 - m for m in masks]
     keys = F.posexplode(F.array(*(F.col("bits").bitwiseAND(F.lit(m)) for m in signed))).alias("mask", "rest")
-    groups = (nodes.select("bits", "node", keys).groupBy("mask", "rest")
-              .agg(F.collect_list(F.struct("bits", "node")).alias("members"))
-              .where(F.size("members") > 1)
-              .select(F.col("members.bits").alias("bits"), F.col("members.node").alias("nodes")))
+    groups = (nodes.select("bits", keys).groupBy("mask", "rest").agg(F.collect_list("bits").alias("bits"))
+              .where(F.size("bits") > 1).select("bits"))
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -130,23 +127,39 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
             part = np.cumsum(sizes) // ROWS_AT_ONCE
             for p in np.unique(part):
                 rows = batch[part == p]
-                nodes_here = np.concatenate(rows["nodes"].to_numpy())
-                pairs = spanning_links(np.repeat(np.arange(len(rows)), sizes[part == p]),
-                                       np.concatenate(rows["bits"].to_numpy()), max_bits)
-                yield pd.DataFrame({"a": nodes_here[pairs[:, 0]], "b": nodes_here[pairs[:, 1]]})
+                bits = np.concatenate(rows["bits"].to_numpy())
+                pairs = spanning_links(np.repeat(np.arange(len(rows)), sizes[part == p]), bits, max_bits)
+                yield pd.DataFrame({"a": bits[pairs[:, 0]], "b": bits[pairs[:, 1]]})
 
     linked = components(groups.mapInPandas(link, "a long, b long"))
-    named = nodes.join(linked, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(named, "bits").select(
-        "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
+    # Fingerprints that link to others share the first text of all of them; the rest keep their own.
+    members = materialize(nodes.join(linked.withColumnRenamed("node", "bits"), "bits"))
+    firsts = members.groupBy("component").agg(F.min("first").alias("first_of_all"))
+    shared = members.join(firsts, "component").select("bits", "first_of_all")
+    named = nodes.join(shared, "bits", "left").select("bits", F.coalesce("first_of_all", "first").alias("first"))
+    return prints.join(named, "bits").select("doc_id", "bits", "first")
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """(doc_id, fingerprint, component_id) for every row of ``docs`` that has a doc_id.
+
+    component_id is the smallest doc_id reachable over fingerprints that differ in
+    at most ``max_bits`` bits. Texts without words share fingerprint 0 and link
+    like any other. Rows without doc_id take no part; repeated rows are repeated.
+    Different texts under one doc_id are linked each by its own fingerprint.
+    """
+    return grouped_texts(docs, shingle_words, max_bits).select(
+        "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), F.col("first.doc_id").alias("component_id"))
 
 
 def one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs`` without near-duplicates: each group keeps its smallest doc_id, once.
+    """The rows of ``docs`` without near-duplicates: each group keeps one text, that of its smallest doc_id.
 
-    All columns are kept. Rows without doc_id can't be compared and all stay.
+    All columns are kept. Different texts under one doc_id stay unless they are near
+    to each other or to others. Rows without doc_id can't be compared and all stay.
     """
-    kept = (near_duplicates(docs, shingle_words, max_bits).where("doc_id = component_id")
-            .select("doc_id").distinct())
-    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .unionByName(docs.where("doc_id IS NULL")).select(*docs.columns))
+    kept = (grouped_texts(docs, shingle_words, max_bits).select("first.*").distinct()
+            .select(F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash")))
+    marked = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", _text_hash())
+    return (marked.join(kept, (F.col("doc_id") == F.col("kept_id")) & (F.col("text_hash") == F.col("kept_hash")), "left_semi")
+            .dropDuplicates(["doc_id", "text_hash"]).unionByName(marked.where("doc_id IS NULL")).select("row.*"))

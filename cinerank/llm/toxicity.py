@@ -201,7 +201,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAININ
 
 
 def calibrated(model: ToxicPassages, rows: DataFrame) -> ToxicPassages:
-    """Fit the chance law on clean texts, then the probability of a toxic label given the evidence."""
+    """Fit the chance law on clean texts, then the probability of a toxic label given the evidence.
+
+    The decay of chance scores comes from 50 to 100 words spread over each clean text, all else from whole texts.
+    """
 
     def summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         memo: dict[str, float] = {}
@@ -215,10 +218,10 @@ def calibrated(model: ToxicPassages, rows: DataFrame) -> ToxicPassages:
     seen = (rows.select("doc_id", "text", "label")
             .mapInPandas(summaries, "doc_id long, label int, n long, sample array<double>, segments array<double>")
             .toPandas().sort_values(["doc_id", "n"]))
-    if seen["label"].nunique() < 2:
+    clean = seen[(seen["label"] == 0) & (seen["n"] > 0)]
+    if clean.empty or not seen["label"].any():  # nothing to compare with: the same probability for every text
         return ToxicPassages(model.toxic, model.total, model.base, slope=0.0,
                              offset=float(np.log(model.base / (1 - model.base))))
-    clean = seen[(seen["label"] == 0) & (seen["n"] > 0)]
     decay = chance_decay(np.concatenate([np.asarray(s, float) for s in clean["sample"]] or [np.zeros(0)]))
     best = np.array([max(s, default=0.0) for s in clean["segments"]])
     density = len(clean) / max(float((clean["n"] * np.exp(-decay * best)).sum()), 1e-9)

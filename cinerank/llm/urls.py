@@ -47,12 +47,12 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
 
 
 def _grams(addresses: DataFrame) -> DataFrame:
-    """One row per character of each address: the character with the ORDER characters before it."""
+    """One row per character of each numbered address: the character with the ORDER characters before it."""
     padded = F.split(F.concat(F.lit(START * ORDER), "host", "path", F.lit(END)), "")
     windows = F.transform(F.sequence(F.lit(1), F.size("chars") - ORDER),
                           lambda i: F.array_join(F.slice("chars", i, ORDER + 1), ""))
     return (addresses.withColumn("chars", padded)
-            .select("host", "path", "ruled", F.explode(windows).alias("gram")))
+            .select("address", "ruled", F.explode(windows).alias("gram")))
 
 
 def _log_ratios(grams: DataFrame) -> DataFrame:
@@ -81,16 +81,18 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
     """(page_id, host, path, rule, verdict) for every row of ``pages``.
 
     ``rules`` are (``allow`` or ``block``, ``host/path``). Each distinct address
-    trains and is scored once, however many pages share it. The bound lies between
+    trains and is scored once, however many pages share it; its characters carry its
+    number only, so the work grows with its length. The bound lies between
     the mean scores of allowed and blocked addresses, nearer to the group that
     scatters less. When the rules leave one group empty, the rest is allowed.
     """
     host, path = url_parts(F.col("url"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
     rule, ruled = matching_rule(F.col("host"), F.col("path"), rules)
-    addresses = materialize(parts.select("host", "path").distinct().withColumn("ruled", ruled))
+    addresses = materialize(parts.select("host", "path").distinct()
+                            .withColumns({"ruled": ruled, "address": F.monotonically_increasing_id()}))
     grams = _grams(addresses)
-    scores = materialize(grams.join(materialize(_log_ratios(grams)), "gram").groupBy("host", "path")
+    scores = materialize(grams.join(materialize(_log_ratios(grams)), "gram").groupBy("address")
                          .agg(F.avg("ratio").alias("score"), F.first("ruled").alias("ruled")))
 
     groups = {r["ruled"]: r for r in scores.where("ruled IS NOT NULL").groupBy("ruled")
@@ -101,6 +103,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
         spread = a["spread"] + b["spread"]
         share = b["spread"] / spread if spread else 0.5
         bound = b["mean"] + share * (a["mean"] - b["mean"])
-    judged = scores.select("host", "path", F.when(F.col("score") >= bound, "allow").otherwise("block").alias("likelier"))
+    likelier = F.when(F.col("score") >= bound, "allow").otherwise("block").alias("likelier")
+    judged = addresses.select("address", "host", "path").join(scores.select("address", likelier), "address").drop("address")
     return (parts.join(judged, ["host", "path"])
             .select("page_id", "host", "path", rule.alias("rule"), F.coalesce(ruled, "likelier").alias("verdict")))

@@ -225,6 +225,19 @@ def test_license_families(spark, odd_docs):
     assert licenses.license_notices(odd_docs).count() == 0
 
 
+def test_neighbouring_license_families(spark):
+    # Made-up notices: names that hold other names, broken over lines as in source files, and a licence without a family.
+    texts = {"This library is distributed under the GNU Lesser\nGeneral Public License, version 3.": "LGPL",
+             "# Licensed under the GNU Affero\n# General Public License, version 3.": "AGPL",
+             "This work is licensed under the GNU General\nPublic License, version 3.": "GPL",
+             "Licensed under Creative Commons Attribution-NonCommercial-ShareAlike 4.0.": "CC-BY-NC-SA",
+             "Licensed under CC BY-SA 4.0.": "CC-BY-SA", "Released under the Eclipse Public License 2.0.": "EPL",
+             "Released under the Mozilla Public License 2.0.": "MPL", "Released under the Sunny Public License 2.0.": licenses.UNKNOWN}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["family"] for r in licenses.license_notices(docs).collect()}
+    assert found == dict(enumerate(texts.values()))
+
+
 def test_license_names_without_the_word_license(spark):
     # Made-up notices that name a licence by its short name only, one warranty paragraph, and ordinary text.
     names = {"GNU GPL": "GPL", "GPL v2": "GPL", "GPLv3": "GPL", "GPL": "GPL", "GNU LGPL": "LGPL", "LGPL v2": "LGPL", "LGPL": "LGPL",
@@ -282,6 +295,52 @@ def test_url_rules_and_likeness(spark):
     assert urls.judge_urls(pages.limit(0), jobs.URL_RULES).count() == 0
 
 
+def test_long_urls_take_space_by_their_length(spark):
+    pages = spark.createDataFrame([(i, f"http://good{i}.com/fr/story-{i}") for i in range(20)]
+                                  + [(20 + i, f"http://bad{i}.com/de/win-{i}") for i in range(20)]
+                                  + [(40, "http://long.net/fr/" + "story-" * 5_000)], "page_id long, url string")
+    addresses = pages.select(*(c.alias(n) for c, n in zip(urls.url_parts(F.col("url")), ("host", "path"), strict=True)),
+                             F.lit(None).alias("ruled"), F.col("page_id").alias("address"))
+    assert not {"host", "path"} & set(urls._grams(addresses).columns)
+    found = {r["page_id"]: r for r in urls.judge_urls(pages, jobs.URL_RULES).collect()}
+    assert len(found[40]["path"]) == 30_004 and found[40]["verdict"] == "allow" and len(found) == 41
+
+
+def test_toxicity_without_words_in_clean_texts(spark):
+    # Made-up labels: every clean text is without words, so there is no chance law to fit.
+    docs = spark.createDataFrame([(i, "awful words" if i % 2 else "!!!") for i in range(80)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))
+    scores = [r[0] for r in docs.select(toxicity.fit_toxicity(docs, labels).score(F.col("text"))).collect()]
+    assert all(s is not None and 0 <= s <= 1 for s in scores)
+
+
+def test_near_duplicates_with_shared_ids(spark):
+    # Made-up texts: two different ones under one id, each with a copy elsewhere, and one repeated row.
+    one, two = "the first text has its own words " * 3, "another story tells of quite different things " * 3
+    docs = spark.createDataFrame([(5, one, "a"), (5, two, "b"), (7, one, "c"), (8, two, "d"), (5, two, "b"), (9, "alone here now", "e")],
+                                 "doc_id long, text string, text_hash string")
+    assert sorted((r["doc_id"], r["text"]) for r in simhash.one_per_group(docs).collect()) == [(5, two), (5, one), (9, "alone here now")]
+    assert {r["component_id"] for r in simhash.near_duplicates(docs).collect()} == {5, 9}
+
+
+def test_near_duplicates_match_brute_force(spark):
+    rng = random.Random(11)
+    words = [f"w{i}" for i in range(500)]
+    texts = []
+    for _ in range(60):  # made-up texts and copies with a few words changed
+        base = rng.choices(words, k=300)
+        texts += [" ".join(rng.choice(words) if rng.random() < p else w for w in base) for p in (0, 0.002, 0.004, 0.01)]
+    bits = [simhash.fingerprint(t) % 2 ** 64 for t in texts]
+    reach = list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        if (bits[a] ^ bits[b]).bit_count() <= 2 and reach[a] != reach[b]:
+            low, high = sorted((reach[a], reach[b]))
+            reach = [low if r == high else r for r in reach]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: r["component_id"] for r in simhash.near_duplicates(docs).collect()} == dict(enumerate(reach))
+    assert any((bits[a] ^ bits[b]).bit_count() in (1, 2) for a, b in combinations(range(len(texts)), 2))
+
+
 def test_pipeline_keeps_clean_documents(spark, data_root_dir):
     tables = os.path.join(data_root_dir, "sf0.01")
     docs = spark.read.parquet(f"{tables}/documents.parquet")
