@@ -34,8 +34,8 @@ def parse_events_with_arrival(events: DataFrame) -> DataFrame:
     """Parse each payload as one JSON object with a fixed schema; keep the line's file and arrival time.
 
     A field that is missing, null or of another JSON type is null. The payload is
-    read as the only element of a list, so lines with anything beside one complete
-    object, and lines without a user, give no row.
+    read as an element of a list before a mark, so lines with anything beside one
+    complete object, and lines without a user, give no row.
     """
     return parse_payloads(events.select("line_id", "file_name", "arrived_at", "payload"))
 
@@ -43,9 +43,11 @@ def parse_events_with_arrival(events: DataFrame) -> DataFrame:
 def parse_payloads(lines: DataFrame) -> DataFrame:
     """Replace the column ``payload`` by the fields of the event it holds; other columns stay."""
     others = [c for c in lines.columns if c != "payload"]
-    listed = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), f"array<struct<{_fields(PAYLOAD_SCHEMA)}>>", STRICT_JSON)
-    return (lines.select(*others, listed.alias("j"))
-            .where((F.size("j") == 1) & F.col("j")[0]["user_id"].isNotNull())
+    mark = F.crc32("payload")  # stands last in the list; a payload that closes the list itself can't hold it
+    listed = F.from_json(F.format_string('[%s,{"user_id":%d}]', "payload", mark),
+                         f"array<struct<{_fields(PAYLOAD_SCHEMA)}>>", STRICT_JSON)
+    return (lines.select(*others, listed.alias("j"), mark.alias("mark"))
+            .where((F.size("j") == 2) & F.col("j")[0]["user_id"].isNotNull() & (F.col("j")[1]["user_id"] == F.col("mark")))
             .select(*others, F.col("j")[0].alias("j"))
             .select(*others, "j.user_id", "j.movie_id", "j.rating", F.col("j.timestamp").alias("ts")))
 

@@ -115,7 +115,8 @@ def test_only_one_complete_json_object_gives_a_row(spark):
     # Made-up lines: one good event, then broken or foreign ones.
     good = '{"user_id": 1, "movie_id": 2, "rating": 4.0, "timestamp": 5}'
     lines = [good, good + " garbage", good + good, good + "," + good, good.replace('"', "'"), "[" + good + "]", "", "null", "7",
-             '{"user_id": 3, "rating": "NaN"}', '{"movie_id": 2}']
+             '{"user_id": 3, "rating": "NaN"}', '{"movie_id": 2}', good + "]", good + "] junk", good + "],[", good + ",{}]",
+             good + ',{"user_id": 1}]']
     events = spark.createDataFrame([(i, "f", i, T0, line) for i, line in enumerate(lines)], RATING_EVENTS)
     rows = {r["line_id"]: r for r in ev.parse_events(events).collect()}
     assert set(rows) == {0, 9}
