@@ -1,8 +1,9 @@
 """Lexical and latent-semantic similarity between catalog movies.
 
 Lexical: unigram + bigram TF-IDF rows of unit length; cosine is a sum of weight
-products over shared terms, computed with an inverted-index join that is salted
-so a term shared by a large share of movies is split over many tasks.
+products over shared terms, computed with an inverted-index join. Frequent terms
+that can't bring a movie into a seed's list are left out of it, and the join is
+salted so that the postings of a hot term are split over many tasks.
 
 Latent: a truncated SVD of the lexical matrix (LSA), rows projected on the top
 right singular vectors and scaled to unit length; neighbors by dot product,
@@ -15,7 +16,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.functions.stopwords import ENGLISH_STOP_WORDS
@@ -24,6 +25,8 @@ from cinerank.session import materialize
 
 NEIGHBORS = 299
 NEIGHBOR_DECIMALS = 6
+ROUNDING = 2e-6  # scores this close may be equal after rounding
+FIRST_POSTINGS = 2  # postings read first for each seed, as a multiple of the neighbors wanted
 
 # Search for the leading singular directions.
 SPARE_DIRECTIONS = 32
@@ -77,6 +80,39 @@ def _fill_candidates(movies: DataFrame, n: int) -> DataFrame:
     return movies.select("movie_id").orderBy("movie_id").limit(n + 1)
 
 
+def _dots(seed_terms: DataFrame, weights: DataFrame, salt: int) -> DataFrame:
+    """(seed_id, movie_id, score): sums of weight products over the given terms of each seed; a hot term is split."""
+    left = seed_terms.select("seed_id", "term", "w1", F.pmod(F.hash("seed_id"), F.lit(salt)).alias("salt"))
+    right = weights.select("movie_id", "term", F.col("weight").alias("w2"),
+                           F.explode(F.sequence(F.lit(0), F.lit(salt - 1))).alias("salt"))
+    return (left.join(right, ["term", "salt"]).where(F.col("seed_id") != F.col("movie_id"))
+            .groupBy("seed_id", "movie_id").agg(F.sum(F.col("w1") * F.col("w2")).alias("score")))
+
+
+def bounded_terms(weights: DataFrame, seeds: DataFrame, n: int, salt: int = 16) -> DataFrame:
+    """(seed_id, term, w1, movies, skipped, reach, rest): which terms of each seed need their postings read.
+
+    A term adds at most its weight in the seed times its largest weight anywhere.
+    The rarest terms of a seed, read first, give ``reach``: a score that its n-th
+    neighbor has at least. Its most frequent terms are ``skipped`` as long as all of
+    them together (``rest``) can't lift a movie to that score.
+    """
+    terms = weights.groupBy("term").agg(F.count("movie_id").alias("movies"), F.max("weight").alias("most"))
+    own = (weights.join(seeds.select(F.col("seed_id").alias("movie_id")), "movie_id", "left_semi").join(terms, "term")
+           .select(F.col("movie_id").alias("seed_id"), "term", F.col("weight").alias("w1"), "movies",
+                   (F.col("weight") * F.col("most")).alias("bound")))
+    rare_first = Window.partitionBy("seed_id").orderBy("movies", "term")
+    read = F.coalesce(F.sum("movies").over(rare_first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    own = materialize(own.withColumn("first", read < FIRST_POSTINGS * n))
+    sure = top_k_per_group(_dots(own.where("first"), weights, salt), ["seed_id"], [F.col("score").desc(), F.col("movie_id")], n)
+    reach = sure.where(F.col("rank") == n).select("seed_id", F.col("score").alias("reach"))
+    frequent_first = Window.partitionBy("seed_id").orderBy(F.desc("movies"), F.desc("term"))
+    skipped = F.coalesce(F.sum("bound").over(frequent_first) < F.col("reach") - ROUNDING, F.lit(False))
+    rest = F.coalesce(F.sum(F.when(F.col("skipped"), F.col("bound"))).over(Window.partitionBy("seed_id")), F.lit(0.0))
+    return (own.join(reach, "seed_id", "left").withColumn("skipped", skipped).withColumn("rest", rest)
+            .select("seed_id", "term", "w1", "movies", "skipped", "reach", "rest"))
+
+
 def lexical_neighbors(weights: DataFrame, movies: DataFrame, n: int = NEIGHBORS, salt: int = 16,
                       seeds: DataFrame | None = None) -> DataFrame:
     """Each movie's ``n`` nearest other movies by cosine of the lexical rows.
@@ -85,25 +121,26 @@ def lexical_neighbors(weights: DataFrame, movies: DataFrame, n: int = NEIGHBORS,
     fillers go to the smaller movie_id. The seed is excluded by id, so a movie
     with identical text is a neighbor with score 1. With ``seeds`` (a
     ``movie_id`` column) only those movies' lists are computed.
+
+    Exact, though a seed meets only movies that share one of its terms that
+    ``bounded_terms`` does not skip. Skipped terms are then looked up for the
+    movies that they can still lift into the list.
     """
-    if seeds is not None:
-        wanted = seeds.select("movie_id").distinct()
-        seed_weights = weights.join(wanted, "movie_id", "left_semi")
-        seeds = movies.join(wanted, "movie_id", "left_semi").select(F.col("movie_id").alias("seed_id"))
-    else:
-        seed_weights = weights
-        seeds = movies.select(F.col("movie_id").alias("seed_id"))
-    left = seed_weights.select(F.col("movie_id").alias("seed_id"), "term", F.col("weight").alias("w1"),
-                          F.pmod(F.hash("movie_id"), F.lit(salt)).alias("salt"))
-    right = weights.select("movie_id", "term", F.col("weight").alias("w2"),
-                           F.explode(F.sequence(F.lit(0), F.lit(salt - 1))).alias("salt"))
-    dots = (left.join(right, ["term", "salt"])
-            .where(F.col("seed_id") != F.col("movie_id"))
-            .groupBy("seed_id", "movie_id").agg(F.sum(F.col("w1") * F.col("w2")).alias("score")))
+    wanted = movies if seeds is None else movies.join(seeds.select("movie_id").distinct(), "movie_id", "left_semi")
+    seeds = wanted.select(F.col("movie_id").alias("seed_id"))
+    weights = materialize(weights.select("movie_id", "term", "weight"))
+    terms = materialize(bounded_terms(weights, seeds, n, salt))
+    met = _dots(terms.where("NOT skipped"), weights, salt)
+    skipped = terms.where("skipped").select("seed_id", "term", "w1")
+    limits = terms.where("skipped").select("seed_id", (F.col("reach") - F.col("rest") - ROUNDING).alias("least")).distinct()
+    met = materialize(met.join(limits, "seed_id", "left").where(F.col("least").isNull() | (F.col("score") >= F.col("least"))))
+    added = (met.where("least IS NOT NULL").select("seed_id", "movie_id").join(skipped, "seed_id").join(weights, ["movie_id", "term"])
+             .select("seed_id", "movie_id", (F.col("w1") * F.col("weight")).alias("score")))
+    dots = met.select("seed_id", "movie_id", "score").unionByName(added)
     fill = (seeds.crossJoin(F.broadcast(_fill_candidates(movies, n)))
             .where(F.col("seed_id") != F.col("movie_id"))
             .withColumn("score", F.lit(0.0)))
-    cand = (dots.unionByName(fill).groupBy("seed_id", "movie_id").agg(F.max("score").alias("score"))
+    cand = (dots.unionByName(fill).groupBy("seed_id", "movie_id").agg(F.sum("score").alias("score"))
             .withColumn("score", F.round("score", NEIGHBOR_DECIMALS)))
     best = top_k_per_group(cand, ["seed_id"], [F.col("score").desc(), F.col("movie_id").asc()], n)
     return best.select("seed_id", "movie_id", "score", F.col("rank").cast("int"))
