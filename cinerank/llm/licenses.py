@@ -107,10 +107,12 @@ def passages(docs: DataFrame, templates: list[list[str]]) -> DataFrame:
     Passages are numbered from 0 in their document.
     """
     telling = sorted(set().union(*map(telling_words, templates)))
-    pattern = r"(?<![\p{L}\d])(?:" + "|".join(re.escape(w).replace("0", r"\d+") for w in telling) + r")(?![\p{L}\d])"
+    first = "".join(sorted({w[0] for w in telling})).replace("0", r"\d")  # tested before all else: most letters fail here
+    pattern = rf"(?=[{first}])" + r"(?<![\p{L}\d])(?:" + "|".join(re.escape(w).replace("0", r"\d+") for w in telling) + r")(?![\p{L}\d])"
     lower = F.lower("text")
-    possible = _has_licensing_word(lower) | F.rlike(lower, F.lit(pattern))
-    cut = F.posexplode(F.split("text", r"\n\s*\n\s*|(?<=[.!?])\s+")).alias("passage", "text")
+    # Inside exists, the lower-cased text is made once for all tests.
+    possible = F.exists(F.array(lower), lambda t: _has_licensing_word(t) | F.rlike(t, F.lit(pattern)))
+    cut = F.posexplode(F.split("text", r"\n\s*\n|(?<=[.!?])\s+")).alias("passage", "text")
     repeated = _similarity(F.array(*map(F.lit, templates)), F.col("terms")) >= CONFIRMED
     return (docs.where(possible).select("doc_id", cut).where(possible).withColumn("terms", terms(F.col("text")))
             .where(_has_licensing_word(lower) | repeated))
