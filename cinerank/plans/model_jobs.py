@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from cinerank.operators import content, offline, splits
 from cinerank.operators.catalog import build_catalog, popularity_rank
+from cinerank.operators.content_blocks import content_similarity
 from cinerank.operators.factors import FactorModel, fit_als, rmse
-from cinerank.operators.hybrid import hybrid_rerank
+from cinerank.operators.hybrid import rerank_scored
 from cinerank.operators.ranking import top_k_per_group
 from cinerank.plans import inputs
 from cinerank.session import materialize, work_path
@@ -62,11 +63,10 @@ def als_recommend_all_users(spark: SparkSession, tables_dir: str, model_path: st
 def blend(candidates: DataFrame, ratings: DataFrame, movies: DataFrame, tags: DataFrame, k: int = HYBRID_K) -> DataFrame:
     """Re-rank (user_id, movie_id, als_score) by content similarity to the movies each user liked in ``ratings``.
 
-    Features and profiles are each used several times, so both are stored once.
+    Features are used several times, so they are stored once.
     """
     features = materialize(content.tfidf_long(movies, tags))
-    profiles = materialize(content.user_profiles(content.liked(ratings), features))
-    return hybrid_rerank(candidates, profiles, features, movies, k)
+    return rerank_scored(content_similarity(candidates, content.liked(ratings), features), movies, k)
 
 
 def blend_candidates(spark: SparkSession, tables_dir: str, candidates: DataFrame, k: int = HYBRID_K) -> DataFrame:
