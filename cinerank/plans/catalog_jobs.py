@@ -97,3 +97,11 @@ def convert_legacy_dumps(spark: SparkSession, tables_dir: str, out_dir: str | No
     fields = split_legacy_lines(read_table(spark, tables_dir, "legacy_lines"))
     write_legacy_csv(fields, out_dir)
     return fields
+
+
+def check_legacy_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines of the legacy export that break a rule of its documentation, before anything is converted."""
+    from cinerank.sources.legacy_rules import broken_lines
+    from cinerank.sources.tables import read_table
+
+    return broken_lines(read_table(spark, tables_dir, "legacy_lines"))

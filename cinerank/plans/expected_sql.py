@@ -487,3 +487,60 @@ ALL.update({
     "build_content_features": BUILD_CONTENT_FEATURES,
     "user_content_profiles": USER_CONTENT_PROFILES,
 })
+
+ALSO_LIKED = "WITH " + CLEAN_RATINGS + "," + CLEAN_MOVIES + """,
+liked AS (SELECT DISTINCT user_id, movie_id FROM clean_ratings SEMI JOIN clean_movies USING (movie_id) WHERE rating >= 4.0),
+fans AS (SELECT movie_id, count(*) AS n FROM liked GROUP BY movie_id),
+together AS (
+  SELECT a.movie_id AS seed_id, b.movie_id, count(*) AS common
+  FROM liked a JOIN liked b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY a.movie_id, b.movie_id
+),
+scored AS (
+  SELECT t.*, common / sqrt(s.n * c.n) AS score
+  FROM together t JOIN fans s ON s.movie_id = t.seed_id JOIN fans c ON c.movie_id = t.movie_id
+)
+SELECT seed_id, CAST(rank AS INTEGER) AS rank, movie_id, common, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY seed_id ORDER BY round(score, 9) DESC, movie_id) AS rank FROM scored)
+WHERE rank <= 20"""
+
+_WHOLE = "CASE WHEN regexp_full_match(trim({0}, E' \\t\\n\\r'), '[+-]?[0-9]+') THEN TRY_CAST(trim({0}, E' \\t\\n\\r') AS BIGINT) END"
+
+CHECK_LEGACY_EXPORT = """
+WITH chars AS (
+  SELECT line_id, file, line, unnest(range(1, octet_length(line) + 1)) AS i FROM legacy_lines
+),
+decoded AS (
+  SELECT line_id, any_value(file) AS file, string_agg(chr(CAST('0x' || substr(hex(line), 2 * i - 1, 2) AS INTEGER)), '' ORDER BY i) AS raw
+  FROM chars GROUP BY line_id
+),
+split AS (
+  SELECT line_id, file, string_split(CASE WHEN raw LIKE E'%\\r' THEN left(raw, -1) ELSE raw END, '::') AS f
+  FROM decoded WHERE raw NOT IN ('', E'\\r')
+),
+m AS (SELECT *, """ + _WHOLE.format("f[1]") + """ AS movie FROM split WHERE file = 'movies.dat' AND len(f) = 3),
+u AS (SELECT *, """ + _WHOLE.format("f[1]") + """ AS viewer FROM split WHERE file = 'users.dat' AND len(f) = 5),
+r AS (SELECT *, """ + _WHOLE.format("f[1]") + " AS viewer, " + _WHOLE.format("f[2]") + """ AS movie
+      FROM split WHERE file = 'ratings.dat' AND len(f) = 4),
+rules AS (
+  SELECT line_id, file, 'fields' AS rule FROM split
+  WHERE len(f) <> CASE file WHEN 'movies.dat' THEN 3 WHEN 'users.dat' THEN 5 ELSE 4 END
+  UNION ALL SELECT line_id, file, 'id' FROM m WHERE movie IS NULL
+  UNION ALL SELECT line_id, file, 'id' FROM u WHERE viewer IS NULL
+  UNION ALL SELECT line_id, file, 'id' FROM r WHERE viewer IS NULL OR movie IS NULL
+  UNION ALL SELECT line_id, file, 'year' FROM m WHERE NOT regexp_matches(f[2], '\\([0-9]{4}\\)\\s*$')
+  UNION ALL SELECT line_id, file, 'genres' FROM m WHERE NOT list_has_all(
+    string_split('Action|Adventure|Animation|Children''s|Comedy|Crime|Documentary|Drama|Fantasy|Film-Noir|Horror|Musical|Mystery|Romance|Sci-Fi|Thriller|War|Western', '|'),
+    string_split(f[3], '|'))
+  UNION ALL SELECT line_id, file, 'gender' FROM u WHERE f[2] NOT IN ('M', 'F')
+  UNION ALL SELECT line_id, file, 'age' FROM u WHERE coalesce(""" + _WHOLE.format("f[3]") + """, -1) NOT IN (1, 18, 25, 35, 45, 50, 56)
+  UNION ALL SELECT line_id, file, 'occupation' FROM u WHERE coalesce(""" + _WHOLE.format("f[4]") + """, -1) NOT BETWEEN 0 AND 20
+  UNION ALL SELECT line_id, file, 'few_ratings' FROM u
+  WHERE viewer IS NOT NULL AND (SELECT count(*) FROM r WHERE r.viewer = u.viewer) < 20
+  UNION ALL SELECT line_id, file, 'rating' FROM r WHERE coalesce(TRY_CAST(trim(f[3]) AS DOUBLE), 0) NOT IN (1, 2, 3, 4, 5)
+  UNION ALL SELECT line_id, file, 'time' FROM r WHERE """ + _WHOLE.format("f[4]") + """ IS NULL
+  UNION ALL SELECT line_id, file, 'unknown_user' FROM r WHERE viewer NOT IN (SELECT viewer FROM u WHERE viewer IS NOT NULL)
+  UNION ALL SELECT line_id, file, 'unknown_movie' FROM r WHERE movie NOT IN (SELECT movie FROM m WHERE movie IS NOT NULL)
+)
+SELECT line_id, file, rule FROM rules"""
+
+ALL |= {"also_liked": ALSO_LIKED, "check_legacy_export": CHECK_LEGACY_EXPORT}

@@ -31,13 +31,17 @@ CSV_OPTIONS = {
 CSV_READ_OPTIONS = {**{k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"}, "nullValue": "\x00", "lineSep": "\n"}
 
 
+def legacy_fields(lines: DataFrame) -> DataFrame:
+    """(line_id, file, fields) for every non-empty line, whatever its number of fields."""
+    text = F.regexp_replace(F.decode(F.col("line"), "ISO-8859-1"), r"\r\z", "")
+    return lines.select("line_id", "file", text.alias("text")).where(F.col("text") != "").select(
+        "line_id", "file", F.split(F.col("text"), "::", -1).alias("fields"))
+
+
 def split_legacy_lines(lines: DataFrame) -> DataFrame:
     """(line_id, file, fields) for every non-empty line with its file's field count."""
-    text = F.regexp_replace(F.decode(F.col("line"), "ISO-8859-1"), r"\r\z", "")
     counts = F.create_map(*[x for f, cols in LEGACY_HEADERS.items() for x in (F.lit(f), F.lit(len(cols)))])
-    split = lines.select("line_id", "file", text.alias("text")).where(F.col("text") != "").select(
-        "line_id", "file", F.split(F.col("text"), "::", -1).alias("fields"))
-    return split.where(F.size("fields") == F.element_at(counts, F.col("file")))
+    return legacy_fields(lines).where(F.size("fields") == F.element_at(counts, F.col("file")))
 
 
 def legacy_table(fields: DataFrame, file: str) -> DataFrame:
