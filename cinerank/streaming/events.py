@@ -95,10 +95,25 @@ def batch_writer(out_path: str, transform: Callable[[DataFrame], DataFrame] | No
     return write
 
 
+# State of streams lies on the executors' disks, not in their memory, and checkpoints hold only what changed.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def run_to_end(stream: DataFrame, sink, checkpoint: str, output_mode: str = "append"):
     """Process everything available now, then stop (restartable from ``checkpoint``)."""
-    q = (stream.writeStream.outputMode(output_mode).foreachBatch(sink)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    conf = stream.sparkSession.conf
+    before = {name: conf.get(name, None) for name in STATE_STORE}
+    for name, value in STATE_STORE.items():
+        conf.set(name, value)
+    try:
+        q = (stream.writeStream.outputMode(output_mode).foreachBatch(sink)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    finally:
+        for name, value in before.items():
+            conf.unset(name) if value is None else conf.set(name, value)
     q.awaitTermination()
     return q
 

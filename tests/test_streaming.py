@@ -62,6 +62,28 @@ def test_active_users_once_and_per_batch(spark, tmp_path):
                                                                             ("f2", 3)]
 
 
+def test_state_is_checkpointed_as_changes(spark, tmp_path):
+    folder = str(tmp_path)
+    for i, users in enumerate([[1, 2], [2, 3], [3]]):
+        land(spark, folder, f"f{i}", [ev_json(u) for u in users], 10 * i, i)
+        out = ev.stream_active_users(spark, f"{folder}/in", f"{folder}/out", f"{folder}/ck")  # goes on from the checkpoint
+    assert sorted(r["user_id"] for r in out.collect()) == [1, 2, 3]
+    assert glob.glob(f"{folder}/ck/state/0/*/*.changelog")
+
+
+def test_small_batches_rewrite_few_buckets(spark, tmp_path):
+    state = str(tmp_path / "state")
+    update = fb.state_updater(spark, state, buckets=16)
+    log = [(s, s % 50, 10 + s % 7, "like", T0) for s in range(200)]
+    update(spark.createDataFrame(log, FEEDBACK), 0)
+    for i, row in enumerate([(300, 4, 1, "dislike", T0), (301, 5, None, "reset", T0), (302, 4, 1, "clear", T0)], 1):
+        log.append(row)
+        update(spark.createDataFrame([row], FEEDBACK), i)
+        assert len(glob.glob(f"{state}/batch={i}/bucket=*")) == 1
+        want = feedback_state(spark.createDataFrame(log, FEEDBACK)).collect()
+        assert sorted(map(tuple, fb.read_state(spark, state).collect())) == sorted(map(tuple, want))
+
+
 def test_replayed_batch_replaces_its_output(spark, tmp_path):
     sink = ev.batch_writer(str(tmp_path / "out"))
     batch = spark.createDataFrame([(1, "f1")], "user_id long, first_file string")
