@@ -142,6 +142,18 @@ class ByteBPE:
 
         return decode(ids)
 
+    def count_column(self, text: Column) -> Column:
+        """Number of tokens of a text column; null and empty texts have none."""
+        model = self
+
+        @F.pandas_udf("long")
+        def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            memo = WordMemo(model)
+            for texts in batches:
+                yield pd.Series(list(memo.count(texts)), dtype="int64")
+
+        return tokens(text)
+
     def digest_column(self, text: Column) -> Column:
         """Struct of token count, SHA-256 of the ids joined by commas, and SHA-256 of the decoded bytes.
 
@@ -180,8 +192,8 @@ class WordMemo:
                                      for i in range(0, len(rest), WORDS_AT_ONCE))
         self.ids += [np.int32(ranks[w]).tobytes() if w in ranks else next(merged) for w in new]
 
-    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
-        """Token ids of each text, in turn."""
+    def read(self, texts: Iterable[str | None]) -> list[np.ndarray]:
+        """Each text as word numbers, after learning all its words."""
         if len(self.ids) > MEMO_WORDS:
             self.numbers, self.ids = defaultdict(count().__next__), []
         numbered = []
@@ -189,5 +201,16 @@ class WordMemo:
             words = SPLIT.findall(text or "")
             numbered.append(np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words)))
         self.learn()
-        for words in numbered:
+        return numbered
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """Token ids of each text, in turn."""
+        for words in self.read(texts):
             yield np.frombuffer(b"".join(map(self.ids.__getitem__, words.tolist())), np.int32)
+
+    def count(self, texts: Iterable[str | None]) -> Iterator[int]:
+        """Number of tokens of each text, in turn."""
+        numbered = self.read(texts)
+        sizes = np.fromiter(map(len, self.ids), np.int64, len(self.ids)) // 4
+        for words in numbered:
+            yield int(sizes[words].sum())

@@ -44,9 +44,14 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return simhash.near_duplicates(_table(spark, tables_dir, "documents"))
 
 
-def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Training sequences of mixed lengths that hold every document."""
-    return packing.pack_sequences(_table(spark, tables_dir, "documents"))
+def packed_sequences(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Training sequences of mixed lengths that hold the tokens of every document."""
+    return pack_tokens(_table(spark, tables_dir, "documents"), ranks_path)
+
+
+def pack_tokens(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
+    """``packing.pack_sequences`` with the token counts of a byte-level encoder; ``ranks_path`` as in ``encoded_documents``."""
+    return packing.pack_sequences(docs, _byte_bpe(ranks_path).count_column(F.col("text")))
 
 
 def shuffled_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,13 +69,16 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearest.nearest_neighbors(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
 
 
+def _byte_bpe(ranks_path: str | None) -> bpe.ByteBPE:
+    return bpe.ByteBPE(bpe.read_ranks(_tokenizer_file(ranks_path, "byte_bpe_multi_50k.tiktoken")))
+
+
 def encoded_documents(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Token count and digests of each document after encoding and decoding it.
 
     ``ranks_path`` names a rank file; it defaults to one in the folder TOKENIZER_DIR.
     """
-    path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    model = bpe.ByteBPE(bpe.read_ranks(path))
+    model = _byte_bpe(ranks_path)
     docs = _table(spark, tables_dir, "documents")
     return docs.select("doc_id", model.digest_column(F.col("text")).alias("digest")).select("doc_id", "digest.*")
 

@@ -95,7 +95,7 @@ def pack_sequences(docs: DataFrame, length: Column | None = None, permitted: Seq
                    cost_of: Callable[[int], float] = training_cost, group_rows: int = GROUP_ROWS) -> DataFrame:
     """Place every document into a training sequence.
 
-    One row per piece: doc_id, piece, start and end (the words of the document it
+    One row per piece: doc_id, piece, start and end (the tokens of the document it
     holds), sequence_id, offset (where it starts there), tokens and sequence_length.
     ``length`` counts a document's tokens (default: its words). Each document is
     followed by one end marker, which counts as a token, so empty and null texts

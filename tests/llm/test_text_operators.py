@@ -8,6 +8,7 @@ from hashlib import sha256
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 import xxhash
@@ -160,6 +161,15 @@ def test_packing_places_every_token_once(odd_docs, no_docs):
     assert packing.pack_sequences(no_docs).count() == 0
 
 
+def test_encoded_documents_fit_their_sequences(spark, odd_docs):
+    model = jobs._byte_bpe(None)
+    docs = odd_docs.withColumn("doc_id", F.monotonically_increasing_id())
+    sizes = {r["doc_id"]: len(r["ids"]) for r in docs.select("doc_id", model.encode_column(F.col("text")).alias("ids")).collect()}
+    rows = jobs.pack_tokens(docs).toPandas()
+    assert (rows.groupby("doc_id")["end"].max() == pd.Series(sizes)).all()
+    assert (rows["tokens"].groupby(rows["sequence_id"]).sum() <= rows.groupby("sequence_id")["sequence_length"].first()).all()
+
+
 def test_packing_splits_rows_without_an_id(spark):
     docs = spark.range(3000).select(F.lit(None).cast("long").alias("doc_id"), F.lit("a b c").alias("text"))
     rows = packing.pack_sequences(docs, permitted=(16, 64), group_rows=300).toPandas()
