@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.llm import packing, quality, simhash, toxicity
+from cinerank.llm import jobs, quality, simhash, toxicity
 from cinerank.session import work_path
 
 
@@ -33,8 +33,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place every remaining document into a training sequence."""
-    return packing.pack_sequences(docs)
+    """Place the tokens of every remaining document into training sequences."""
+    return jobs.pack_tokens(docs)
 
 
 STAGES = [
