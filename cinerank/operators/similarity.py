@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cinerank.functions.stopwords import ENGLISH_STOP_WORDS
 from cinerank.operators.ranking import global_position, top_k_per_group
+from cinerank.operators.term_space import Gramian, SpreadRows, WholeRows
 from cinerank.session import materialize
 
 NEIGHBORS = 299
@@ -34,8 +35,6 @@ SETTLED = 1e-10  # residual relative to the largest value
 MAX_FILTERS = 100
 MAX_DEGREE = 10
 MAX_GROWTH = 1e9
-ROWS_AT_ONCE = 256
-TERMS_PER_SUM = 512
 
 
 def lexical_document(title, genres):
@@ -162,38 +161,13 @@ def term_rows(weights: DataFrame) -> tuple[DataFrame, int]:
 
 
 def gramian_times(rows: DataFrame, block: np.ndarray) -> np.ndarray:
-    """``X^T X block`` in one pass over the rows of X; X^T X itself is never built.
+    """``X^T X block`` for the sparse rows of X and a block that fits in memory."""
+    space = SpreadRows(rows, len(block))
+    product = Gramian(rows, space, block.shape[1]).times(space.build(lambda first, end: block[first:end]))
+    return np.vstack([part for _, part in sorted(product.collect(), key=lambda x: x[0])])
 
-    Tasks add up their rows' share, and the shares are summed in the cluster a few
-    hundred terms at a time, so the driver receives one matrix the size of ``block``.
-    """
-    width = block.shape[1]
-
-    def share(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(block.shape)
-        for batch in batches:
-            for first in range(0, len(batch), ROWS_AT_ONCE):
-                part = batch.iloc[first:first + ROWS_AT_ONCE]
-                used, place = np.unique(np.concatenate(part["cols"].to_numpy()), return_inverse=True)
-                x = np.zeros((len(part), len(used)))
-                x[np.repeat(np.arange(len(part)), part["cols"].map(len)), place] = np.concatenate(part["ws"].to_numpy())
-                total[used] += x.T @ (x @ block[used])
-        if total.any():
-            starts = range(0, len(total), TERMS_PER_SUM)
-            yield pd.DataFrame({"start": starts, "total": [total[i:i + TERMS_PER_SUM].tobytes() for i in starts]})
-
-    def add(shares: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(t) for t in shares["total"])
-        return pd.DataFrame({"start": shares["start"].iloc[:1], "total": [total.tobytes()]})
-
-    schema = "start long, total binary"
-    out = np.zeros(block.shape)
-    for row in rows.mapInPandas(share, schema).groupBy("start").applyInPandas(add, schema).collect():
-        out[row["start"]:row["start"] + TERMS_PER_SUM] = np.frombuffer(row["total"]).reshape(-1, width)
-    return out
-
-
-def leading_directions(multiply: Callable[[np.ndarray], np.ndarray], size: int, k: int) -> np.ndarray:
+
+def leading_directions(multiply: Callable, size: int, k: int, space: WholeRows | SpreadRows | None = None):
     """The top ``k`` eigenvectors of a positive semi-definite matrix known only by its products.
 
     A block of all wanted directions and as many spare ones is multiplied again and
@@ -201,65 +175,75 @@ def leading_directions(multiply: Callable[[np.ndarray], np.ndarray], size: int,
     smallest value, so the wanted directions stand out after few products; those
     that have settled leave the block. A block as wide as the matrix settles at once.
     Fewer than ``k`` directions come back when the matrix has a lower rank.
+
+    ``space`` says how blocks are kept: as arrays (by default) or spread over the cluster.
     """
-    width = min(size, 2 * k + SPARE_DIRECTIONS)
-    block = np.eye(size)
-    if width < size:
-        block = np.linalg.qr(np.random.default_rng(0).standard_normal((size, width)))[0]
-    settled, values = np.zeros((size, 0)), np.zeros(0)
+    space = space or WholeRows()
+    width = block_width(size, k)
+    block = space.start(size, width)
+    settled, values = space.apply(lambda b: b[:, :0], block), np.zeros(0)
+
+    def unsettled(block):
+        if not len(values):
+            return block
+        shares = space.inner(settled, block)
+        return space.apply(lambda s, b: b - s @ shares, settled, block)
+
     for _ in range(MAX_FILTERS):
         image = multiply(block)
-        found, turn = np.linalg.eigh(block.T @ image)
+        found, turn = np.linalg.eigh(space.inner(block, image))
         found, turn = found[::-1], turn[:, ::-1]
-        block, image = block @ turn, image @ turn
+        block, image = space.apply(lambda b: b @ turn, block), space.apply(lambda i: i @ turn, image)
         largest = max([found[0], *values[:1]])
-        exact = np.linalg.norm(image - block * found, axis=0) <= SETTLED * largest
+        error = space.apply(lambda b, i: i - b * found, block, image)
+        exact = np.sqrt(np.diag(space.inner(error, error))) <= SETTLED * largest
         good = size if width == size else int(np.argmin(np.append(exact, False)))
-        settled, values = np.hstack((settled, block[:, :good])), np.append(values, found[:good])
+        settled, values = space.apply(lambda s, b: np.hstack((s, b[:, :good])), settled, block), np.append(values, found[:good])
         if len(values) >= min(k, size):
-            return settled[:, :k][:, values[:k] > largest * size * np.finfo(float).eps]
-        block, image, found = block[:, good:], image[:, good:], found[good:]
+            kept = np.flatnonzero(values[:k] > largest * size * np.finfo(float).eps)
+            settled = space.apply(lambda s: s[:, kept], settled)
+            space.hold(settled, cut=True)
+            return settled
+        block, image, found = space.apply(lambda b: b[:, good:], block), space.apply(lambda i: i[:, good:], image), found[good:]
 
         # The filter: values up to 2 * half stay small, larger ones grow with the degree.
         half = max(found[-1], largest * 1e-15) / 2
         growth = np.arccosh(max(found[0] / half - 1, 1 + 1e-9))
         degree = int(np.clip(np.log(MAX_GROWTH) / growth, 1, MAX_DEGREE))
-        before, block = block, image / half - block
+        before, block = block, space.apply(lambda b, i: i / half - b, block, image)
         for _ in range(degree - 1):
-            before, block = block, 2 * (multiply(block) / half - block) - before
-            block -= settled @ (settled.T @ block)
+            space.hold(settled, before, block)
+            before, block = block, unsettled(space.apply(lambda p, b, o: 2 * (p / half - b) - o, multiply(block), block, before))
         for _ in range(2):
-            block -= settled @ (settled.T @ block)
-            block = np.linalg.qr(block / np.linalg.norm(block, axis=0))[0]
+            block = space.orthonormal(unsettled(block))
+        space.hold(settled, block, cut=True)
     raise RuntimeError(f"the leading {k} directions did not settle")
 
 
-def _project(basis: np.ndarray):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for cols, ws in zip(pdf["cols"], pdf["ws"]):
-                x = np.asarray(ws, dtype=np.float64) @ basis[cols, :]
-                norm = float(np.sqrt(x @ x))
-                out.append((x / norm if norm > 0 else x).tolist())
-            yield pd.DataFrame({"movie_id": pdf["movie_id"], "latent": out})
-    return run
+def block_width(size: int, k: int) -> int:
+    """Columns of the block in which ``k`` directions are searched."""
+    return min(size, 2 * k + SPARE_DIRECTIONS)
 
 
 def lsa_vectors(weights: DataFrame, movies: DataFrame, k: int | None = None) -> DataFrame:
     """Unit-length LSA vectors per clean movie (zeros for movies without terms).
 
     The top right singular vectors (no centering) come from ``leading_directions``
-    with one Spark pass per product, whatever the size of the vocabulary. Each
-    movie's row is then projected on them and scaled to unit length.
+    with one Spark pass per product. They stay spread over the cluster, so the driver's
+    memory does not grow with the vocabulary. Each movie's row is then projected on
+    them and scaled to unit length.
     """
     rows, size = term_rows(weights)
     if size == 0:
         return movies.select("movie_id", F.array().cast("array<double>").alias("latent"))
-    basis = leading_directions(lambda block: gramian_times(rows, block), size, min(k or latent_dimension(size), size))
-    projected = rows.mapInPandas(_project(basis), "movie_id long, latent array<double>")
+    k = min(k or latent_dimension(size), size)
+    space = SpreadRows(rows, size)
+    gramian = Gramian(rows, space, block_width(size, k))
+    basis = leading_directions(gramian.times, size, k, space)
+    rank = basis.first()[1].shape[1]
+    projected = rows.sparkSession.createDataFrame(gramian.project(basis), "movie_id long, latent array<double>", verifySchema=False)
     return movies.select("movie_id").join(projected, "movie_id", "left").select(
-        "movie_id", F.coalesce(F.col("latent"), F.array_repeat(F.lit(0.0), basis.shape[1])).alias("latent"))
+        "movie_id", F.coalesce(F.col("latent"), F.array_repeat(F.lit(0.0), rank)).alias("latent"))
 
 
 # ---- blocked dense top-k --------------------------------------------------------

@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.feature import RegexTokenizer
 
 
-from cinerank.operators import content, similarity
+from cinerank.operators import content, similarity, term_space
 from cinerank.sources.tables import TAGS
 from tests import fixtures
 
@@ -136,6 +136,19 @@ def test_gramian_product_adds_up_all_rows(spark):
     assert similarity.lsa_vectors(w.limit(0), fixtures.movies(spark, TEXT_ROWS)).first()["latent"] == []
 
 
+def test_directions_stay_in_the_cluster_for_a_large_vocabulary(spark):
+    rng = np.random.default_rng(5)
+    x = rng.random((800, 700)) * (rng.random((800, 700)) < 0.02)
+    rows = spark.createDataFrame([(i, np.flatnonzero(r).tolist(), r[r > 0].tolist()) for i, r in enumerate(x) if r.any()],
+                                 "movie_id long, cols array<int>, ws array<double>")
+    space = term_space.SpreadRows(rows, 700)
+    basis = similarity.leading_directions(term_space.Gramian(rows, space, similarity.block_width(700, 5)).times, 700, 5, space)
+    got = [part for _, part in sorted(basis.collect(), key=lambda b: b[0])]
+    assert [len(part) for part in got] == [512, 188]  # blocks of rows, never one matrix as long as the vocabulary
+    vt = np.linalg.svd(x)[2][:5]
+    assert np.allclose(np.vstack(got) @ np.vstack(got).T, vt.T @ vt, atol=1e-7)
+
+
 def test_latent_dimension_rule():
     assert similarity.latent_dimension(500) == 128
     assert similarity.latent_dimension(100) == 99
