@@ -117,7 +117,8 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, scale:
         blocks = (queries.groupBy("block").agg(F.collect_list(F.struct("query_id", "query", "least")).alias("q"))
                   .select(F.explode(shards_of_block).alias("shard"), F.col("q.query_id").alias("query_ids"),
                           F.col("q.query").alias("queries"), F.col("q.least").alias("least")))
-        return stored.join(blocks, "shard").drop("shard").mapInPandas(search, "query_id long, vec_id long, score long")
+        # Every block stands here once for each shard. A broadcast, chosen by the size before that, would pass all copies through the driver.
+        return stored.join(blocks.hint("merge"), "shard").drop("shard").mapInPandas(search, "query_id long, vec_id long, score long")
 
     pilot = F.pmod("block", F.lit(shards)).cast("int")
     first = materialize(searched(asked.withColumn("least", F.lit(NO_BOUND)), F.array(pilot)))

@@ -60,3 +60,13 @@ def test_recall_of_nearest(spark, data_root_dir, monkeypatch):
         cosine[query] = -2
         hits += len(set(ids[np.argsort(-cosine)[:5]]) & set(found[found["query_id"] == ids[query]]["vec_id"]))
     assert hits >= 0.9 * len(found) and len(found) == 5 * (ids % 50 == 0).sum()
+
+
+def test_query_blocks_are_not_broadcast(spark, monkeypatch, capsys):
+    monkeypatch.setattr(exact_search, "SHARD_ROWS", 20)
+    vectors = spark.range(100).select(F.col("id").alias("vec_id"), F.array(F.sin("id"), F.cos("id")).alias("embedding"))
+    found = exact_search.top_inner_products(vectors, F.col("vec_id") % 10 == 0, k=3)
+    assert len(found.collect()) == 30
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [shard" in plan and "BroadcastHashJoin [shard" not in plan
