@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cinerank.operators.factors import FactorModel, fit_als, rmse
+from cinerank.operators.factors import FactorModel, default_blocks, fit_als, rmse
 from cinerank.operators.hybrid import hybrid_rerank, minmax_normalize
 
 BIG = 5_000_000_000  # ids beyond the 32-bit range
@@ -118,3 +118,10 @@ def test_flatten_nested_recommendations(spark):
                                    "user_id long, recommendations array<struct<movie_id:bigint,score:float>>")
     rows = [(r["rank"], r["movie_id"]) for r in flatten_recommendations(nested).collect()]
     assert rows == [(1, 5), (2, 3)]
+
+
+def test_blocks_follow_the_ratings():
+    assert default_blocks(1_000, 8) == 10
+    assert default_blocks(1_000, 400) == 16
+    assert default_blocks(140_000_000, 400) == 28
+    assert default_blocks(140_000_000, 20) == 20
