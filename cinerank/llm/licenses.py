@@ -113,7 +113,9 @@ def passages(docs: DataFrame, templates: list[list[str]]) -> DataFrame:
     # Inside exists, the lower-cased text is made once for all tests.
     possible = F.exists(F.array(lower), lambda t: _has_licensing_word(t) | F.rlike(t, F.lit(pattern)))
     cut = F.posexplode(F.split("text", r"\n\s*\n|(?<=[.!?])\s+")).alias("passage", "text")
-    repeated = _similarity(F.array(*map(F.lit, templates)), F.col("terms")) >= CONFIRMED
+    # Likewise a passage's terms are made once, and only those of any template meet every template.
+    shared = F.array_intersect(F.lit(sorted(set().union(*templates))), F.col("terms"))
+    repeated = F.exists(F.array(shared), lambda own: _similarity(F.array(*map(F.lit, templates)), own) >= CONFIRMED)
     return (docs.where(possible).select("doc_id", cut).where(possible).withColumn("terms", terms(F.col("text")))
             .where(_has_licensing_word(lower) | repeated))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from hashlib import sha256
 from itertools import combinations
 
@@ -235,6 +236,13 @@ def test_license_families(spark, odd_docs):
     assert licenses.license_notices(odd_docs).count() == 0
 
 
+def test_terms_of_a_passage_are_made_once_for_all_templates(spark):
+    docs = spark.createDataFrame([(1, "Released under the MIT License.")], "doc_id long, text string")
+    plan = licenses.passages(docs, [["mit", "license"], ["gpl"]])._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_intersect(lambda" in plan
+    assert not re.search(r"array_intersect\(lambda [^,]*, array_distinct", plan)
+
+
 def test_neighbouring_license_families(spark):
     # Made-up notices: names that hold other names, broken over lines as in source files, and a licence without a family.
     texts = {"This library is distributed under the GNU Lesser\nGeneral Public License, version 3.": "LGPL",
