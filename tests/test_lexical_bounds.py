@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cinerank.operators import similarity
+from cinerank.operators import postings, similarity
 
 
 def made_weights(spark, count, terms=400):
@@ -45,3 +45,18 @@ def test_postings_read_grow_slower_than_pairs(spark):
         read.append(row)
     assert read[1][0] < 0.5 * read[1][1]
     assert read[1][0] / read[0][0] < 0.75 * read[1][1] / read[0][1]
+
+
+def test_pairs_stay_inside_tasks(spark, monkeypatch, capsys):
+    """Lists gathered from many blocks of movies are whole, and no join makes rows of pairs on the way."""
+    monkeypatch.setattr(postings, "SEEDS_PER_PART", 60)
+    monkeypatch.setattr(postings, "MOVIES_PER_BLOCK", 40)
+    matrix, weights, movies = made_weights(spark, 120)
+    lists = similarity.lexical_neighbors(weights, movies, 10)
+    found = {(r["seed_id"], r["rank"]): r["movie_id"] for r in lists.collect()}
+    scores = np.round(matrix @ matrix.T, 6)
+    expected = {(seed + 1, rank + 1): movie + 1 for seed in range(120) for rank, movie in enumerate(
+        sorted(set(range(120)) - {seed}, key=lambda m: (-scores[seed, m], m))[:10])}
+    assert found == expected
+    lists.explain()
+    assert "Join" not in capsys.readouterr().out
