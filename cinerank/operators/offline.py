@@ -28,18 +28,16 @@ def popular_recommendations(popularity: DataFrame, hist: DataFrame, users: DataF
     """Each user's first ``k`` movies in popularity order that are not in their history.
 
     The answer lies within the first ``k + h`` positions, h being the user's
-    history movies, so each user expands only that prefix (linear in the data)
-    and joins it to the broadcast position table by equality.
+    history movies, so each user's seen positions are gathered once and the gaps
+    between them are read off; history rows may repeat.
     """
     pop = broadcast_if_small(popularity.select("movie_id", "position"))
-    seen = hist.join(pop, "movie_id").groupBy("user_id").agg(F.count(F.lit(1)).alias("h"))
-    need = (users.select("user_id").join(seen, "user_id", "left")
-            .select("user_id", (F.lit(k) + F.coalesce(F.col("h"), F.lit(0))).alias("need")))
-    prefix = need.select("user_id", F.explode(F.sequence(F.lit(0), F.col("need") - 1)).alias("position"))
-    unseen = (prefix.join(pop, "position")
-              .join(hist, ["user_id", "movie_id"], "left_anti"))
-    return top_k_per_group(unseen, ["user_id"], [F.col("position").asc()], k).select(
-        "user_id", F.col("rank").cast("int"), "movie_id")
+    seen = hist.join(pop, "movie_id").groupBy("user_id").agg(F.collect_set("position").alias("seen"))
+    taken = F.coalesce("seen", F.array().cast("array<long>"))
+    first = F.sequence(F.lit(0).cast("long"), F.size(taken) + F.lit(k - 1).cast("long"))
+    unseen = users.select("user_id").join(seen, "user_id", "left").select(
+        "user_id", F.posexplode(F.slice(F.array_except(first, taken), 1, k)).alias("before", "position"))
+    return unseen.join(pop, "position").select("user_id", (F.col("before") + 1).alias("rank"), "movie_id")
 
 
 def seeded_recommendations(seeds: DataFrame, neighbors: DataFrame, hist: DataFrame, movies: DataFrame,

@@ -94,7 +94,8 @@ class Comparison:
     def recommendations(self, model: str) -> DataFrame:
         def build():
             if model == "popularity":
-                return offline.popular_recommendations(self.popularity, self.history, self.eligible, LIST_LENGTH)
+                seen = self.split.where(F.col("role") == "history")
+                return offline.popular_recommendations(self.popularity, seen, self.eligible, LIST_LENGTH)
             if model == "lexical":
                 return offline.seeded_recommendations(self.seeds, self.lexical_neighbors, self.history,
                                                       self.movies, LIST_LENGTH)

@@ -45,6 +45,16 @@ def test_popular_lists_join_the_catalog_by_broadcast(spark, sf01):
     assert "BroadcastHashJoin" in text and "CartesianProduct" not in text
 
 
+def test_popular_lists_gather_the_history_once(spark):
+    from cinerank.operators.offline import popular_recommendations
+
+    popularity = spark.range(50).selectExpr("id + 100 AS movie_id", "id AS position")
+    seen = spark.createDataFrame([(1, 100), (1, 102), (1, 102), (1, 999)], "user_id long, movie_id long")
+    lists = popular_recommendations(popularity, seen, spark.createDataFrame([(1,), (2,)], "user_id long"), 3)
+    assert sorted(map(tuple, lists.collect())) == [(1, 1, 101), (1, 2, 103), (1, 3, 104), (2, 1, 100), (2, 2, 101), (2, 3, 102)]
+    assert "LeftAnti" not in plan(lists) and "Window" not in plan(lists)
+
+
 def test_facets_need_no_ratings(spark, sf001, tmp_path):
     spark.read.parquet(f"{sf001}/movies.parquet").write.parquet(str(tmp_path / "movies.parquet"))
     facets = catalog_jobs.catalog_facets(spark, str(tmp_path)).collect()
