@@ -5,19 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_TASK = 1_000_000  # ratings that one task groups, about
 
-def clean_ratings(raw: DataFrame) -> DataFrame:
+
+def clean_ratings(raw: DataFrame, tasks: int | None = None) -> DataFrame:
     """One row per (user_id, movie_id, ts) carrying the highest rating.
 
     Rows with a null in any column are dropped. Exact repeats collapse; re-ratings
     at another ts stay separate rows. Values are not range-checked. The grouping
     aggregates partially before the shuffle, so a bulk-import user with many
-    repeats does not make a hot partition.
+    repeats does not make a hot partition. With ``tasks``, rows are first dealt to so
+    many tasks, which bounds the rows that one of them holds while it groups.
     """
+    rows = raw.select("user_id", "movie_id", "rating", "ts").dropna(how="any")
+    if tasks:
+        rows = rows.repartition(tasks, "user_id", "movie_id", "ts")
     return (
-        raw.select("user_id", "movie_id", "rating", "ts")
-        .dropna(how="any")
-        .groupBy("user_id", "movie_id", "ts")
+        rows.groupBy("user_id", "movie_id", "ts")
         .agg(F.max("rating").alias("rating"))
         .select("user_id", "movie_id", "rating", "ts")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinerank.operators import catalog as cat
-from cinerank.operators.clean import clean_movies, clean_ratings, clean_tags
+from cinerank.operators.clean import ROWS_PER_TASK, clean_movies, clean_ratings, clean_tags
 from cinerank.plans import inputs
 from cinerank.session import work_path
 from cinerank.sources.tables import (
@@ -22,7 +22,10 @@ from cinerank.sources.tables import (
 def prepare_ratings(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Clean raw ratings, overwrite ``out_path`` and return the written table."""
     out_path = out_path or work_path(spark, "ratings")
-    write_table(clean_ratings(read_parquet(spark, table_path(tables_dir, "ratings"), RATINGS)), out_path)
+    raw = read_parquet(spark, table_path(tables_dir, "ratings"), RATINGS)
+    # Few ratings repeat, so grouping needs memory for nearly every row: more rows get more tasks.
+    tasks = raw.count() // ROWS_PER_TASK + 1
+    write_table(clean_ratings(raw, max(tasks, spark.sparkContext.defaultParallelism)), out_path)
     return read_parquet(spark, out_path, RATINGS)
 
 

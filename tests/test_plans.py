@@ -45,6 +45,15 @@ def test_popular_lists_join_the_catalog_by_broadcast(spark, sf01):
     assert "BroadcastHashJoin" in text and "CartesianProduct" not in text
 
 
+def test_ratings_are_cleaned_in_as_many_tasks_as_asked(spark):
+    from cinerank.operators.clean import clean_ratings
+
+    ratings = spark.range(300).selectExpr("id % 7 AS user_id", "id % 50 AS movie_id", "id % 5 / 1.0D AS rating", "id % 2 AS ts")
+    dealt = clean_ratings(ratings, 13)
+    assert dealt.rdd.getNumPartitions() == 13 and plan(dealt).count("Exchange (") == 1
+    assert sorted(dealt.collect()) == sorted(clean_ratings(ratings).collect())
+
+
 def test_popular_lists_gather_the_history_once(spark):
     from cinerank.operators.offline import popular_recommendations
 
