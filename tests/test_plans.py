@@ -50,7 +50,7 @@ def test_ratings_are_cleaned_in_as_many_tasks_as_asked(spark):
 
     ratings = spark.range(300).selectExpr("id % 7 AS user_id", "id % 50 AS movie_id", "id % 5 / 1.0D AS rating", "id % 2 AS ts")
     dealt = clean_ratings(ratings, 13)
-    assert dealt.rdd.getNumPartitions() == 13 and plan(dealt).count("Exchange (") == 1
+    assert dealt.rdd.getNumPartitions() == 13 and plan(dealt).split("== Initial Plan ==")[-1].count("Exchange (") == 1
     assert sorted(dealt.collect()) == sorted(clean_ratings(ratings).collect())
 
 
